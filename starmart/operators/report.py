@@ -14,7 +14,7 @@ attached after aggregating, so it never travels with the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import (
@@ -29,7 +29,7 @@ from starmart.functions.columns import (
     not_done_count,
     status_count,
 )
-from starmart.schemas import REPORT_COLUMNS
+from starmart.schemas import AVG_MONEY, MEDIAN_DAYS, MONEY, REPORT_COLUMNS
 
 PERIOD_KEY = ["customer_id", "report_period"]
 CUSTOMER_ATTRIBUTES = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
@@ -126,6 +126,64 @@ def favourites(lines: DataFrame, scope: list[str], ties: str = "first") -> DataF
     return join_on(top_cat, top_craft, scope)
 
 
+SUMMARY_KEY = ["customer_id", "report_period", "product_type", "craftsman_id", "order_status", "diff_order_date"]
+
+
+def line_summary(lines: DataFrame) -> DataFrame:
+    """Lines collapsed to one row per customer, month, category, craftsman, status and days.
+
+    Every report measure can be derived from these rows.  The summary is
+    checkpointed to the shared folder, so the star is scanned, joined and
+    shuffled once per report (not once per measure) and a lost executor
+    does not send the totals and favourites back to the fact scan.
+    ``lines`` counts rows; the price sum and count keep the mean exact.
+    """
+    return lines.groupBy(*SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("product_price").alias("price_sum"),
+        F.count("product_price").alias("price_count"),
+    ).checkpoint()
+
+
+def _status_lines(status: str) -> Column:
+    return F.sum(F.when(F.col("order_status") == F.lit(status), F.col("lines")).otherwise(F.lit(0)))
+
+
+def summary_metrics(summary: DataFrame, keys: list[str] = PERIOD_KEY) -> DataFrame:
+    """The report's per-month measures from ``line_summary`` rows."""
+    total = F.sum("price_sum")
+    return summary.groupBy(*keys).agg(
+        total.cast(MONEY).alias("customer_money"),
+        commission(total).alias("platform_money"),
+        F.sum("lines").alias("count_order"),
+        (total.cast("decimal(25,2)") / F.sum("price_count").cast("decimal(20,0)")).cast(AVG_MONEY)
+        .alias("avg_price_order"),
+        F.coalesce(F.percentile("diff_order_date", F.lit(0.5), F.col("lines")), F.lit(0.0)).cast(MEDIAN_DAYS)
+        .alias("median_time_order_completed"),
+        _status_lines(STATUS_CREATED).alias("count_order_created"),
+        _status_lines(STATUS_IN_PROGRESS).alias("count_order_in_progress"),
+        _status_lines(STATUS_DELIVERY).alias("count_order_delivery"),
+        _status_lines(STATUS_DONE).alias("count_order_done"),
+        F.sum(F.when(F.col("order_status") != F.lit(STATUS_DONE), F.col("lines")).otherwise(F.lit(0)))
+        .alias("count_order_not_done"),
+    )
+
+
+def summary_favourites(summary: DataFrame, scope: list[str], ties: str = "first") -> DataFrame:
+    """Favourite category and craftsman per ``scope`` from ``line_summary`` rows."""
+    cats = summary.groupBy(*scope, "product_type").agg(F.sum("lines").alias("_n"))
+    if ties == "all":
+        top_cat = top_ties(cats, scope, "product_type", "_n").select(
+            *scope, F.col("product_type").alias("top_product_category"))
+    elif ties == "first":
+        top_cat = top_value(cats, scope, "product_type", "_n", "top_product_category").drop("_n")
+    else:
+        raise ValueError("ties must be 'first' or 'all'")
+    crafts = summary.groupBy(*scope, "craftsman_id").agg(F.sum("lines").alias("_n"))
+    top_craft = top_value(crafts, scope, "craftsman_id", "_n", "top_craftsman_id").drop("_n")
+    return join_on(top_cat, top_craft, scope)
+
+
 def customer_report(
     lines: DataFrame,
     customers: DataFrame,
@@ -136,7 +194,7 @@ def customer_report(
 
     ``top_scope="customer"`` picks favourites over all of a customer's
     months; ``"month"`` within each month.  Customer attributes come from
-    ``customers`` by id.
+    ``customers`` by id, after aggregation.
     """
     if top_scope == "customer":
         scope = ["customer_id"]
@@ -144,8 +202,8 @@ def customer_report(
         scope = list(PERIOD_KEY)
     else:
         raise ValueError("top_scope must be 'customer' or 'month'")
-    metrics = period_metrics(lines)
-    report = join_on(metrics, favourites(lines, scope, ties), scope)
+    summary = line_summary(lines)
+    report = join_on(summary_metrics(summary), summary_favourites(summary, scope, ties), scope)
     attrs = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
     return report.join(attrs, "customer_id").select(*REPORT_COLUMNS)
 
@@ -157,20 +215,23 @@ def legacy_report(lines: DataFrame, customers: DataFrame) -> DataFrame:
     kept) and to one row per craftsman the customer used, so each row was
     repeated once per craftsman.  Instead of materialising the repeats,
     ``legacy_copies`` says how many identical rows the job emitted; the
-    mean price is the job's decimal ``avg`` (six places) cast to cents.
+    mean price is the job's decimal ``avg`` (rounded to six places, then
+    to cents).
     """
-    metrics = period_metrics(lines).drop("avg_price_order")
-    legacy_avg = lines.groupBy(*PERIOD_KEY).agg(F.avg("product_price").cast("decimal(10,2)").alias("avg_price_order"))
-    cats = frequencies(lines, ["customer_id"], "product_type", "_n")
+    summary = line_summary(lines)
+    six_places = (F.sum("price_sum").cast("decimal(25,2)") / F.sum("price_count").cast("decimal(20,0)")).cast(
+        "decimal(19,6)")
+    legacy_avg = summary.groupBy(*PERIOD_KEY).agg(six_places.cast(AVG_MONEY).alias("avg_price_order"))
+    metrics = join_on(summary_metrics(summary).drop("avg_price_order"), legacy_avg, PERIOD_KEY)
+    cats = summary.groupBy("customer_id", "product_type").agg(F.sum("lines").alias("_n"))
     tied = top_ties(cats, ["customer_id"], "product_type", "_n").select(
         "customer_id", F.col("product_type").alias("top_product_category"))
-    crafts = frequencies(lines, ["customer_id"], "craftsman_id", "_n")
+    crafts = summary.groupBy("customer_id", "craftsman_id").agg(F.sum("lines").alias("_n"))
     top_craft = top_value(crafts, ["customer_id"], "craftsman_id", "_n", "top_craftsman_id").drop("_n")
     used = crafts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("legacy_copies"))
     attrs = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
     return (
-        join_on(metrics, legacy_avg, PERIOD_KEY)
-        .join(tied, "customer_id")
+        metrics.join(tied, "customer_id")
         .join(top_craft, "customer_id")
         .join(used, "customer_id")
         .join(attrs, "customer_id")
