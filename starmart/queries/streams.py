@@ -12,27 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.operators.report import status_counts
-from starmart.operators.star import load_dimension, order_lines, resolve_keys
+from starmart.operators.star import load_dimension, resolve_keys
 from starmart.plans import warehouse as job
 from starmart.queries import common
 from starmart.sources.store import Warehouse, new_run_folder
 from starmart.sources.tables import read_sources, table_path
-from starmart.streaming import merge
-from starmart.streaming.consolidate import file_stream, run_consolidation
+from starmart.streaming import jobs
+from starmart.streaming.consolidate import run_consolidation
 
-# Files taken per micro-batch when a landing folder is streamed.
+# Files taken per micro-batch when a table or landing folder is streamed.
 FILES_PER_BATCH = 1
 
 
-def _run_foreach(df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
-    query = (
-        df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-        .outputMode(mode).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-
-
 def stream_consolidate_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct feed rows, produced by a streaming consolidation of the four systems."""
     root = new_run_folder(spark, "stream-consolidate")
@@ -53,47 +44,18 @@ def stream_order_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     wh.commit()
     landing = f"{wh.root}/_landing/staged_facts"
     resolve_keys(feed, dims["d_craftsman"], dims["d_customer"], dims["d_product"]).write.parquet(landing)
-    schema = spark.read.parquet(landing).schema
-    stream = file_stream(spark, landing, schema, FILES_PER_BATCH)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_staged_facts(wh, batch, common.RUN_TS, merge.batch_tag("facts", batch_id))
-
-    _run_foreach(stream, handle, f"{wh.root}/_checkpoint/facts")
-    return wh.read("f_order")
+    return jobs.fact_merge_stream(spark, wh, landing, common.RUN_TS, f"{wh.root}/_checkpoint/facts", FILES_PER_BATCH)
 
 
 def stream_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running status counts per customer and month over a stream of facts."""
     wh = Warehouse(spark, new_run_folder(spark, "stream-status"))
-    star = common.star(spark, folder)
-    facts = file_stream(spark, table_path(folder, "f_order"), schemas.F_ORDER, FILES_PER_BATCH)
-    lines = order_lines(facts, star["d_craftsman"], star["d_customer"], star["d_product"],
-                        customer_attributes=False, load_times=False)
-    counts = status_counts(lines)
-    empty = spark.createDataFrame([], counts.schema)
-    wh.write("status_counts", empty)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.replace_rows(wh, "status_counts", batch, ["customer_id", "report_period"],
-                           merge.batch_tag("status", batch_id))
-
-    _run_foreach(counts, handle, f"{wh.root}/_checkpoint/status", mode="update")
-    return wh.read("status_counts")
+    return jobs.status_counts_stream(spark, wh, table_path(folder, "f_order"), common.star(spark, folder),
+                                     f"{wh.root}/_checkpoint/status", FILES_PER_BATCH)
 
 
 def stream_customer_report(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly customer report kept current while facts stream in."""
     wh = Warehouse(spark, new_run_folder(spark, "stream-report"))
-    star = common.star(spark, folder)
-    wh.stage("seen_facts", spark.createDataFrame([], schemas.F_ORDER))
-    wh.stage("customer_report", spark.createDataFrame([], schemas.REPORT))
-    wh.commit()
-    facts = file_stream(spark, table_path(folder, "f_order"), schemas.F_ORDER, FILES_PER_BATCH)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.refresh_report_for(wh, batch, star, "seen_facts", "customer_report",
-                                 merge.batch_tag("report", batch_id))
-
-    _run_foreach(facts, handle, f"{wh.root}/_checkpoint/report")
-    return wh.read("customer_report").select(*schemas.REPORT_COLUMNS)
+    return jobs.report_stream(spark, wh, table_path(folder, "f_order"), common.star(spark, folder),
+                              f"{wh.root}/_checkpoint/report", FILES_PER_BATCH)
