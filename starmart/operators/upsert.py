@@ -8,10 +8,11 @@ Parquet tables have no MERGE, so the result is written as a new version.
 Scale notes.  The source is collapsed to one row per key first (a
 map-side partial aggregate).  The target is combined with it through a
 left join, which adaptive execution turns into a broadcast of the source
-when the source's measured size is small, so the target's full rows are
-not shuffled; only its key columns take part in the anti join that finds
-new keys.  Target rows with a null key part can never match and bypass
-both joins, so a mass of null keys cannot pile up in one task.
+when the source's measured size is small, so the target is not shuffled;
+new keys are found by probing the batch keys with the target's key
+columns (a semi join, broadcast the same way) and removing those present.
+Target rows with a null key part can never match and bypass both joins,
+so a mass of null keys cannot pile up in one task.
 """
 
 from __future__ import annotations
@@ -125,7 +126,10 @@ def upsert(
         ]
     )
 
-    new_keys = candidates.join(matchable.select(*key), key, "left_anti")
+    # Keys already in the target, found by probing the (small) batch keys
+    # with the target's key columns, so the target itself is not shuffled.
+    present = matchable.select(*key).join(candidates.select(*key), key, "left_semi").distinct()
+    new_keys = candidates.join(present, key, "left_anti")
     inserts = new_keys.unionByName(keyless)
     attributes = [c for c in columns if c not in (id_col, "load_dttm")]
     start = max_id(target, id_col)
