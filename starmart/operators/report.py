@@ -239,6 +239,11 @@ def legacy_report(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def presentation_order(report: DataFrame) -> DataFrame:
+    """The report sorted by month, then customer, for display (storage order is not kept)."""
+    return report.orderBy(F.col("report_period").asc_nulls_first(), "customer_id")
+
+
 def revenue_by_period(report: DataFrame) -> DataFrame:
     """Per month: report rows, orders, customer spend and platform commission."""
     return report.groupBy("report_period").agg(

@@ -38,6 +38,13 @@ def collapse(source: DataFrame, key: list[str], update: list[str]) -> DataFrame:
     )
 
 
+def conflicting_keys(source: DataFrame, key: list[str], update: list[str]) -> int:
+    """Number of non-null keys to which ``source`` gives more than one version."""
+    versions = source.where(all_present(key)).groupBy(*key).agg(
+        F.count_distinct(F.struct(*update)).alias("_versions"))
+    return versions.where(F.col("_versions") > 1).count()
+
+
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest id in ``df`` (0 when empty); one aggregated row reaches the driver."""
     value = df.agg(F.max(id_col)).first()[0]
@@ -81,10 +88,13 @@ def upsert(
     spec: TableSpec,
     run_ts: dt.datetime,
     touch: str = "always",
+    on_duplicate: str = "pick",
 ) -> DataFrame:
     """Next state of ``target`` after merging ``source`` on ``spec.key``.
 
-    * Source rows sharing a key collapse to the greatest update columns.
+    * Source rows sharing a key collapse to the greatest update columns
+      (``on_duplicate="pick"``); with ``"error"`` a key given several
+      versions raises ``ValueError`` instead.
     * Every target row whose key equals a source key (plain equality, so a
       null part never matches) takes the source's update columns, nulls
       included, and ``load_dttm = run_ts``; with ``touch="changed"`` the
@@ -96,7 +106,13 @@ def upsert(
     """
     if touch not in ("always", "changed"):
         raise ValueError("touch must be 'always' or 'changed'")
+    if on_duplicate not in ("pick", "error"):
+        raise ValueError("on_duplicate must be 'pick' or 'error'")
     key, update, id_col = list(spec.key), list(spec.update), spec.id
+    if on_duplicate == "error":
+        conflicts = conflicting_keys(source, key, update)
+        if conflicts:
+            raise ValueError(f"{spec.name}: {conflicts} keys are given more than one version")
     columns = spec.schema.fieldNames()
     ts = F.lit(run_ts).cast("timestamp")
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.columns import any_null, greatest_of, names_where
 from starmart.operators import incremental as inc
+from starmart.operators.quality import violations
 from starmart.operators.report import customer_report
 from starmart.operators.star import LOAD_TIMES, load_dimension, load_facts, order_lines, resolve_keys
 from starmart.sources.store import Warehouse
@@ -135,11 +136,26 @@ def plan_refresh(star: dict[str, DataFrame], mart: DataFrame, log: DataFrame) ->
     return RefreshPlan(next_mart, rejected, mark, next_mark, log_id)
 
 
+class ConstraintViolation(ValueError):
+    """A table about to be published breaks a not-null or uniqueness rule."""
+
+
+MART_UNIQUE = [["id"], ["customer_id", "report_period"]]
+
+
 def write_mart(warehouse: Warehouse, plan: RefreshPlan) -> DataFrame:
-    """Publish the next mart (and its rejected rows) in one commit."""
+    """Publish the next mart (and its rejected rows) in one commit.
+
+    The staged mart is checked against the mart's rules (every column
+    non-null, ``id`` and (customer, month) unique) before it is published.
+    """
     if plan.next_mark is None:
         return warehouse.read(schemas.MART_TABLE)
     mart = warehouse.stage(schemas.MART_TABLE, plan.mart)
+    broken = violations(mart, schemas.MART_COLUMNS, MART_UNIQUE).collect()
+    if broken:
+        warehouse.abort()
+        raise ConstraintViolation(f"mart rules broken: {[tuple(r) for r in broken]}")
     warehouse.stage(REJECTED_TABLE, plan.rejected)
     warehouse.commit()
     return mart
