@@ -62,7 +62,7 @@ class Warehouse:
         self._log_path = f"{self.root}/_commits"
         self._staged: dict[str, str] = {}
         self._current: dict[str, tuple[int, str]] = {}
-        self._tags: set[str] = set()
+        self._batches: dict[str, int] = {}
         self.refresh()
 
     # -- reading ---------------------------------------------------------
@@ -76,7 +76,7 @@ class Warehouse:
         """Reload the current version of every table from the commit log."""
         log = self._log()
         self._current = {}
-        self._tags = set()
+        self._batches = {}
         if log is None:
             return
         latest = log.groupBy("table_name").agg(
@@ -84,7 +84,13 @@ class Warehouse:
         )
         for row in latest.collect():
             self._current[row.table_name] = (row.version, row.path)
-        self._tags = {r.tag for r in log.where(F.col("tag").isNotNull()).select("tag").distinct().collect()}
+        # Tags are "<query>:<batch id>"; only the last batch per query is kept.
+        tagged = log.where(F.col("tag").isNotNull()).select(
+            F.substring_index("tag", ":", 1).alias("query"),
+            F.substring_index("tag", ":", -1).cast("bigint").alias("batch"),
+        )
+        for row in tagged.groupBy("query").agg(F.max("batch").alias("batch")).collect():
+            self._batches[row.query] = row.batch
 
     def exists(self, name: str) -> bool:
         return name in self._current
@@ -106,9 +112,14 @@ class Warehouse:
             df = conform(df, schema, name)
         return df
 
-    def has_tag(self, tag: str) -> bool:
-        """Whether a commit carrying ``tag`` (such as a stream batch id) exists."""
-        return tag in self._tags
+    def last_batch(self, query: str) -> int | None:
+        """The last micro-batch id of streaming ``query`` whose writes were committed."""
+        return self._batches.get(query)
+
+    def has_batch(self, query: str, batch_id: int) -> bool:
+        """Whether micro-batch ``batch_id`` of ``query`` (or a later one) was committed."""
+        last = self._batches.get(query)
+        return last is not None and batch_id <= last
 
     # -- writing ---------------------------------------------------------
     def stage(self, name: str, df: DataFrame) -> DataFrame:
@@ -124,7 +135,11 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def commit(self, tag: str | None = None) -> None:
-        """Publish every staged table in one commit-log file."""
+        """Publish every staged table in one commit-log file.
+
+        ``tag`` marks the commit of a streaming micro-batch as
+        ``"<query>:<batch id>"``.
+        """
         if not self._staged:
             return
         now = dt.datetime.now(dt.timezone.utc)
@@ -136,7 +151,8 @@ class Warehouse:
         for name, version, path, _, _ in rows:
             self._current[name] = (version, path)
         if tag is not None:
-            self._tags.add(tag)
+            query, batch = tag.rsplit(":", 1)
+            self._batches[query] = max(int(batch), self._batches.get(query, -1))
         self._staged = {}
 
     def abort(self) -> None:

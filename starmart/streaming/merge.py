@@ -2,9 +2,9 @@
 
 Each streaming query here writes through ``foreachBatch`` into a
 ``Warehouse`` table and tags the commit with the query name and batch id.
-A batch whose tag is already committed is skipped, so a restart that
-replays the last batch (the sink committed, the checkpoint had not) writes
-nothing twice.
+A batch at or below the query's last committed batch is skipped, so a
+restart that replays the last batch (the sink committed, the checkpoint
+had not) writes nothing twice.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ def batch_tag(query: str, batch_id: int) -> str:
     return f"{query}:{batch_id}"
 
 
+def _done(warehouse: Warehouse, tag: str) -> bool:
+    query, batch = tag.rsplit(":", 1)
+    return warehouse.has_batch(query, int(batch))
+
+
 def merge_staged_facts(warehouse: Warehouse, batch: DataFrame, run_ts: dt.datetime, tag: str) -> None:
     """Merge one micro-batch of staged facts into ``f_order``.
 
@@ -35,7 +40,7 @@ def merge_staged_facts(warehouse: Warehouse, batch: DataFrame, run_ts: dt.dateti
     other matched facts take the batch's state, as a one-shot load would.
     ``run_ts`` must be later than every earlier load time.
     """
-    if warehouse.has_tag(tag):
+    if _done(warehouse, tag):
         return
     spec = schemas.ORDER_FACT
     key, update = list(spec.key), list(spec.update)
@@ -49,7 +54,7 @@ def merge_staged_facts(warehouse: Warehouse, batch: DataFrame, run_ts: dt.dateti
 
 def replace_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str], tag: str) -> None:
     """Replace the rows of ``table`` whose ``key`` (null-safe) appears in ``rows``."""
-    if warehouse.has_tag(tag):
+    if _done(warehouse, tag):
         return
     current = warehouse.read(table)
     keys = rows.select(*key).distinct().withColumn("_hit", F.lit(True))
@@ -65,7 +70,7 @@ def refresh_report_for(warehouse: Warehouse, facts_batch: DataFrame, dims: dict[
     months are recomputed from them and replace those customers' rows, so
     after each batch the report covers every fact seen.
     """
-    if warehouse.has_tag(tag):
+    if _done(warehouse, tag):
         return
     seen = warehouse.read(seen_table).unionByName(facts_batch.select(*schemas.F_ORDER.fieldNames()))
     seen = warehouse.stage(seen_table, seen)

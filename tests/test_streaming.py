@@ -106,3 +106,18 @@ def test_fact_merge_stream_matches_one_shot_load(spark, odd):
           once.join(old_ids, "order_id", "left_anti").select(*new_cols))
     assert streamed.select("order_id").distinct().count() == streamed.count()
     assert collapse_staged(staged).count() > 0
+
+
+def test_replayed_micro_batch_is_skipped(spark):
+    from starmart.streaming import merge
+
+    root = new_run_folder(spark, "test-replayed-batch")
+    wh = Warehouse(spark, root)
+    wh.write("counts", spark.createDataFrame([(1, "a", 1)], "k bigint, p string, n bigint"))
+    merge.replace_rows(wh, "counts", spark.createDataFrame([(1, "a", 5)], "k bigint, p string, n bigint"),
+                       ["k", "p"], merge.batch_tag("counts", 0))
+    merge.replace_rows(wh, "counts", spark.createDataFrame([(1, "a", 9)], "k bigint, p string, n bigint"),
+                       ["k", "p"], merge.batch_tag("counts", 0))
+    assert [tuple(r) for r in wh.read("counts").collect()] == [(1, "a", 5)]
+    restarted = Warehouse(spark, root)
+    assert restarted.has_batch("counts", 0) and not restarted.has_batch("counts", 1)
