@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import all_present, greatest_of
 from starmart.operators.report import join_on
-from starmart.operators.star import LOAD_TIMES
+from starmart.operators.star import LOAD_TIMES, order_lines
 from starmart.operators.upsert import assign_ids, max_id
 from starmart.schemas import MART_COLUMNS, REPORT_COLUMNS
 
@@ -49,6 +49,34 @@ def changed_lines(lines: DataFrame, mark: dt.datetime) -> DataFrame:
     return lines.where(greatest_of(LOAD_TIMES) > F.lit(mark).cast("timestamp"))
 
 
+def delta_lines(fact: DataFrame, craftsmen: DataFrame, customers: DataFrame, products: DataFrame,
+                mark: dt.datetime, customer_attributes: bool = False) -> DataFrame:
+    """Changed star lines, without joining every fact to every dimension.
+
+    The dimension rows loaded after ``mark`` are usually a small share of
+    each dimension; their ids tag the facts in one scan (left joins that
+    adaptive execution broadcasts), and only facts that were loaded after
+    ``mark`` or point at a changed dimension row are joined to the
+    dimensions.  The load-time filter is applied again to the joined lines,
+    so the result equals ``changed_lines`` over the full star.
+    """
+    bound = F.lit(mark).cast("timestamp")
+
+    def changed_ids(dim: DataFrame, id_col: str, flag: str) -> DataFrame:
+        return dim.where(F.col("load_dttm") > bound).select(id_col).distinct().withColumn(flag, F.lit(True))
+
+    tagged = (
+        fact.join(changed_ids(craftsmen, "craftsman_id", "_m"), "craftsman_id", "left")
+        .join(changed_ids(customers, "customer_id", "_c"), "customer_id", "left")
+        .join(changed_ids(products, "product_id", "_p"), "product_id", "left")
+    )
+    touched = (F.col("load_dttm") > bound) | F.col("_m").isNotNull() | F.col("_c").isNotNull() | F.col("_p").isNotNull()
+    candidates = tagged.where(touched).select(*fact.columns)
+    lines = order_lines(candidates, craftsmen, customers, products,
+                        customer_attributes=customer_attributes, load_times=True)
+    return changed_lines(lines, mark)
+
+
 def mart_customers(mart: DataFrame) -> DataFrame:
     """Distinct customers holding at least one mart row."""
     return mart.select("customer_id").distinct()
@@ -81,6 +109,17 @@ def customer_history(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return lines.join(customers.select("customer_id"), "customer_id", "left_semi")
 
 
+def history_lines(fact: DataFrame, craftsmen: DataFrame, dim_customers: DataFrame, products: DataFrame,
+                  chosen: DataFrame, load_times: bool = False) -> DataFrame:
+    """Narrow star lines of the ``chosen`` customers only.
+
+    The facts are reduced to the chosen customers (a semi join the chosen
+    set's measured size lets Spark broadcast) before any dimension join.
+    """
+    facts = fact.join(chosen.select("customer_id").distinct(), "customer_id", "left_semi")
+    return order_lines(facts, craftsmen, dim_customers, products, customer_attributes=False, load_times=load_times)
+
+
 def next_watermark(delta: DataFrame) -> DataFrame:
     """The greatest of the four load times over the changed lines; no row when none changed."""
     return delta.agg(F.max(greatest_of(LOAD_TIMES)).alias("watermark")).where(F.col("watermark").isNotNull())

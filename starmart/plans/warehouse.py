@@ -26,7 +26,7 @@ from starmart.functions.columns import any_null, greatest_of, names_where
 from starmart.operators import incremental as inc
 from starmart.operators.quality import violations
 from starmart.operators.report import customer_report
-from starmart.operators.star import LOAD_TIMES, load_dimension, load_facts, order_lines, resolve_keys
+from starmart.operators.star import LOAD_TIMES, load_dimension, load_facts, resolve_keys
 from starmart.sources.store import Warehouse
 
 FEED_TABLE = "order_feed"
@@ -114,9 +114,7 @@ class RefreshPlan:
 def plan_refresh(star: dict[str, DataFrame], mart: DataFrame, log: DataFrame) -> RefreshPlan:
     """Compute the next mart from the star, the stored mart and the load log."""
     mark = inc.watermark_value(log)
-    lines = order_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"],
-                        customer_attributes=False, load_times=True)
-    delta = inc.changed_lines(lines, mark)
+    delta = inc.delta_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"], mark)
     affected = (
         delta.groupBy("customer_id")
         .agg(F.max(greatest_of(LOAD_TIMES)).alias("_latest"))
@@ -128,7 +126,8 @@ def plan_refresh(star: dict[str, DataFrame], mart: DataFrame, log: DataFrame) ->
         empty = mart.limit(0)
         return RefreshPlan(mart, empty.drop("id"), mark, None, log_id)
     next_mark = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(latest))
-    history = inc.customer_history(lines, affected)
+    history = inc.history_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"],
+                                affected)
     report = customer_report(history, star["d_customer"])
     complete, rejected = inc.split_complete(report, schemas.REPORT_COLUMNS)
     recomputed = inc.keep_ids(complete, mart)

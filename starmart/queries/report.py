@@ -87,19 +87,23 @@ def recompute_customers_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report restated for customers whose row changed after the last refresh."""
     s = common.star(spark, folder)
     chosen = s["d_customer"].where(F.col("load_dttm") > F.lit(common.MARK)).select("customer_id")
-    history = inc.customer_history(_narrow(spark, folder), chosen)
+    history = inc.history_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"], chosen)
     return rep.customer_report(history, s["d_customer"])
 
 
+def _delta(spark: SparkSession, folder: str) -> DataFrame:
+    s = common.star(spark, folder)
+    return inc.delta_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"], common.MARK)
+
+
 def changed_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose fact or dimension rows were loaded after the last refresh."""
-    return inc.changed_lines(common.lines(spark, folder, customer_attributes=False), common.MARK).select(
-        *inc.DELTA_COLUMNS)
+    return _delta(spark, folder).select(*inc.DELTA_COLUMNS)
 
 
 def next_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The greatest load time among lines changed since the last refresh."""
-    return inc.next_watermark(inc.changed_lines(common.lines(spark, folder, customer_attributes=False), common.MARK))
+    return inc.next_watermark(_delta(spark, folder))
 
 
 def approx_median_completion_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,3 +129,15 @@ def test_watermark_defaults_and_strictness(spark):
                         customer_attributes=False)
     assert inc.changed_lines(lines, T1).count() == 0
     assert inc.changed_lines(lines, T1 - dt.timedelta(microseconds=1)).count() == 2
+
+
+def test_pruned_change_detection_equals_full_filter(spark, odd):
+    from starmart.queries import common
+    from tests.oracle import rows
+
+    s = common.star(spark, odd)
+    lines = order_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"], customer_attributes=False)
+    for mark in (inc.EPOCH, dt.datetime(2024, 12, 1, tzinfo=UTC), dt.datetime(2024, 12, 14, tzinfo=UTC),
+                 dt.datetime(2030, 1, 1, tzinfo=UTC)):
+        pruned = inc.delta_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"], mark)
+        assert rows(pruned.collect()) == rows(inc.changed_lines(lines, mark).collect())
