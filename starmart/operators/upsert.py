@@ -63,6 +63,7 @@ def assign_ids(rows: DataFrame, id_col: str, start: int, order_by: list[str]) ->
     executor cannot renumber them on recomputation.
     """
     order = [F.col(c).asc_nulls_first() for c in order_by]
+    rows = rows.checkpoint()  # the range sampling and the numbering read the rows once, from here
     numbered = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -116,7 +117,9 @@ def upsert(
     columns = spec.schema.fieldNames()
     ts = F.lit(run_ts).cast("timestamp")
 
-    candidates = collapse(source.where(all_present(key)), key, update)
+    # The collapsed batch is read by the update join, the key probe and the
+    # insert; checkpointing it keeps the batch from being re-aggregated.
+    candidates = collapse(source.where(all_present(key)), key, update).checkpoint()
     keyless = source.where(any_null(key)).select(*key, *update)
 
     matchable = target.where(all_present(key))

@@ -94,7 +94,7 @@ def load_star(warehouse: Warehouse, feed: DataFrame, run_ts: dt.datetime, touch:
     new = {}
     for spec in schemas.DIMENSIONS:
         new[spec.name] = warehouse.stage(spec.name, load_dimension(old[spec.name], feed, spec, run_ts, touch))
-    staged = resolve_keys(feed, new["d_craftsman"], new["d_customer"], new["d_product"])
+    staged = resolve_keys(feed, new["d_craftsman"], new["d_customer"], new["d_product"]).checkpoint()
     facts = warehouse.stage("f_order", load_facts(old["f_order"], staged, run_ts, touch))
     warehouse.commit(tag)
     return StarLoad(new["d_craftsman"], new["d_product"], new["d_customer"], facts, staged)
