@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import day_diff, report_period
-from starmart.operators.upsert import collapse, upsert
+from starmart.operators.upsert import collapse, upsert, upsert_counted
 from starmart.schemas import (
     CRAFTSMAN_DIM,
     CUSTOMER_DIM,
@@ -37,6 +37,12 @@ def load_dimension(
     return upsert(dimension, candidates(feed, spec), spec, run_ts, touch)
 
 
+def load_dimension_counted(dimension: DataFrame, feed: DataFrame, spec: TableSpec, run_ts: dt.datetime,
+                           touch: str = "always", last_id: int | None = None) -> tuple[DataFrame, int]:
+    """``load_dimension`` starting from a known last id, also returning the new last id."""
+    return upsert_counted(dimension, candidates(feed, spec), spec, run_ts, touch, last_id=last_id)
+
+
 def load_craftsmen(dim: DataFrame, feed: DataFrame, run_ts: dt.datetime, touch: str = "always") -> DataFrame:
     return load_dimension(dim, feed, CRAFTSMAN_DIM, run_ts, touch)
 

@@ -51,17 +51,8 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(rows: DataFrame, id_col: str, start: int, order_by: list[str]) -> DataFrame:
-    """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order (nulls first).
-
-    The numbering is the rows' rank in that order, so it does not depend on
-    how the data is partitioned, yet no task ever holds more than one range
-    partition: rows are range-partitioned and sorted, numbered within their
-    partition, and shifted by the row counts of the partitions before them
-    (a table with one row per partition, the only thing broadcast).  The
-    numbered rows are checkpointed to the shared folder first, so a lost
-    executor cannot renumber them on recomputation.
-    """
+def assign_ids_counted(rows: DataFrame, id_col: str, start: int, order_by: list[str]) -> tuple[DataFrame, int]:
+    """``assign_ids``, also returning the last id handed out (``start`` when there are no rows)."""
     order = [F.col(c).asc_nulls_first() for c in order_by]
     rows = rows.checkpoint()  # the range sampling and the numbering read the rows once, from here
     numbered = (
@@ -72,26 +63,46 @@ def assign_ids(rows: DataFrame, id_col: str, start: int, order_by: list[str]) ->
     )
     part = F.shiftright("_rid", _PARTITION_BITS)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _PARTITION_BITS) - 1))
-    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (
+    out = (
         numbered.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part")
         .withColumn(id_col, F.lit(start) + F.col("_offset") + local + F.lit(1))
         .drop("_rid", "_part", "_offset")
     )
+    return out, start + int(total)
+
+
+def assign_ids(rows: DataFrame, id_col: str, start: int, order_by: list[str]) -> DataFrame:
+    """Number ``rows`` ``start + 1, start + 2, ...`` in ``order_by`` order (nulls first).
 
+    The numbering is the rows' rank in that order, so it does not depend on
+    how the data is partitioned, yet no task ever holds more than one range
+    partition: rows are range-partitioned and sorted, numbered within their
+    partition, and shifted by the row counts of the partitions before them
+    (a table with one row per partition, the only thing broadcast).  The
+    numbered rows are checkpointed to the shared folder first, so a lost
+    executor cannot renumber them on recomputation.
+    """
+    return assign_ids_counted(rows, id_col, start, order_by)[0]
 
-def upsert(
+
+def upsert_counted(
     target: DataFrame,
     source: DataFrame,
     spec: TableSpec,
     run_ts: dt.datetime,
     touch: str = "always",
     on_duplicate: str = "pick",
-) -> DataFrame:
-    """Next state of ``target`` after merging ``source`` on ``spec.key``.
+    last_id: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Next state of ``target`` after merging ``source`` on ``spec.key``, and its last id.
+
+    ``last_id`` is the largest id the table ever handed out, when the caller
+    keeps it; otherwise the target's ids are scanned for it.
 
     * Source rows sharing a key collapse to the greatest update columns
       (``on_duplicate="pick"``); with ``"error"`` a key given several
@@ -151,7 +162,14 @@ def upsert(
     new_keys = candidates.join(present, key, "left_anti")
     inserts = new_keys.unionByName(keyless)
     attributes = [c for c in columns if c not in (id_col, "load_dttm")]
-    start = max_id(target, id_col)
-    inserted = assign_ids(inserts.select(*attributes), id_col, start, attributes).withColumn("load_dttm", ts)
+    start = max_id(target, id_col) if last_id is None else last_id
+    numbered, last = assign_ids_counted(inserts.select(*attributes), id_col, start, attributes)
+    inserted = numbered.withColumn("load_dttm", ts)
+    result = updated.unionByName(unmatchable.select(*columns)).unionByName(inserted.select(*columns))
+    return result, last
+
 
-    return updated.unionByName(unmatchable.select(*columns)).unionByName(inserted.select(*columns))
+def upsert(target: DataFrame, source: DataFrame, spec: TableSpec, run_ts: dt.datetime, touch: str = "always",
+           on_duplicate: str = "pick", last_id: int | None = None) -> DataFrame:
+    """Next state of ``target`` after merging ``source``; see ``upsert_counted``."""
+    return upsert_counted(target, source, spec, run_ts, touch, on_duplicate, last_id)[0]

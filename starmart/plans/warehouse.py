@@ -26,7 +26,8 @@ from starmart.functions.columns import any_null, greatest_of, names_where
 from starmart.operators import incremental as inc
 from starmart.operators.quality import violations
 from starmart.operators.report import customer_report
-from starmart.operators.star import LOAD_TIMES, load_dimension, load_facts, resolve_keys
+from starmart.operators.star import LOAD_TIMES, load_dimension_counted, resolve_keys
+from starmart.operators.upsert import upsert_counted
 from starmart.sources.store import Warehouse
 
 FEED_TABLE = "order_feed"
@@ -93,9 +94,12 @@ def load_star(warehouse: Warehouse, feed: DataFrame, run_ts: dt.datetime, touch:
     old = read_star(warehouse)
     new = {}
     for spec in schemas.DIMENSIONS:
-        new[spec.name] = warehouse.stage(spec.name, load_dimension(old[spec.name], feed, spec, run_ts, touch))
+        table, last = load_dimension_counted(old[spec.name], feed, spec, run_ts, touch, warehouse.last_id(spec.name))
+        new[spec.name] = warehouse.stage(spec.name, table, last)
     staged = resolve_keys(feed, new["d_craftsman"], new["d_customer"], new["d_product"]).checkpoint()
-    facts = warehouse.stage("f_order", load_facts(old["f_order"], staged, run_ts, touch))
+    table, last = upsert_counted(old["f_order"], staged, schemas.ORDER_FACT, run_ts, touch,
+                                 last_id=warehouse.last_id("f_order"))
+    facts = warehouse.stage("f_order", table, last)
     warehouse.commit(tag)
     return StarLoad(new["d_craftsman"], new["d_product"], new["d_customer"], facts, staged)
 
@@ -123,8 +127,8 @@ def plan_refresh(star: dict[str, DataFrame], mart: DataFrame, log: DataFrame) ->
     latest = affected.agg(F.max(F.unix_micros("_latest"))).first()[0]
     log_id = inc.max_id(log, "id") + 1
     if latest is None:
-        empty = mart.limit(0)
-        return RefreshPlan(mart, empty.drop("id"), mark, None, log_id)
+        empty = mart.sparkSession.createDataFrame([], schemas.REPORT)
+        return RefreshPlan(mart, empty, mark, None, log_id)
     next_mark = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(latest))
     history = inc.history_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"],
                                 affected)

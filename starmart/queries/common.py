@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import schemas
 from starmart.operators.star import order_lines
 from starmart.plans.warehouse import attach_star, read_star
-from starmart.sources.store import Warehouse, new_run_folder
+from starmart.sources.store import Warehouse, ensure_checkpoint_dir, new_run_folder
 from starmart.sources.systems import consolidate_sources
 from starmart.sources.tables import read_sources, table_path
+from starmart.sources.tables import read_star as read_star_tables
 
 UTC = dt.timezone.utc
 # Run time of the daily load that consumes the batch held by the source tables.
@@ -29,12 +30,13 @@ MARK = dt.datetime(2024, 12, 1, 0, 0, 0, tzinfo=UTC)
 
 
 def sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    ensure_checkpoint_dir(spark)
     return read_sources(spark, folder)
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated order feed of the batch in ``folder``."""
-    return consolidate_sources(read_sources(spark, folder))
+    return consolidate_sources(sources(spark, folder))
 
 
 def warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
@@ -45,8 +47,7 @@ def warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
 
 
 def star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    from starmart.sources.tables import read_star as read_star_tables
-
+    ensure_checkpoint_dir(spark)
     return read_star_tables(spark, folder)
 
 

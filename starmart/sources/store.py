@@ -29,6 +29,7 @@ COMMIT_LOG = T.StructType(
         T.StructField("path", T.StringType(), False),
         T.StructField("tag", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("last_id", T.LongType(), True),
     ]
 )
 
@@ -47,10 +48,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the SparkContext's checkpoints at ``spark.checkpoint.dir`` when it has none yet."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_folder(spark)}/starmart/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{ensure_checkpoint_dir(spark)}/starmart/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 class Warehouse:
@@ -61,7 +70,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._log_path = f"{self.root}/_commits"
         self._staged: dict[str, str] = {}
+        self._staged_ids: dict[str, int] = {}
         self._current: dict[str, tuple[int, str]] = {}
+        self._last_ids: dict[str, int] = {}
         self._batches: dict[str, int] = {}
         self.refresh()
 
@@ -80,10 +91,14 @@ class Warehouse:
         if log is None:
             return
         latest = log.groupBy("table_name").agg(
-            F.max("version").alias("version"), F.max_by("path", "version").alias("path")
+            F.max("version").alias("version"), F.max_by("path", "version").alias("path"),
+            F.max_by("last_id", "version").alias("last_id"),
         )
+        self._last_ids = {}
         for row in latest.collect():
             self._current[row.table_name] = (row.version, row.path)
+            if row.last_id is not None:
+                self._last_ids[row.table_name] = row.last_id
         # Tags are "<query>:<batch id>"; only the last batch per query is kept.
         tagged = log.where(F.col("tag").isNotNull()).select(
             F.substring_index("tag", ":", 1).alias("query"),
@@ -122,12 +137,20 @@ class Warehouse:
         return last is not None and batch_id <= last
 
     # -- writing ---------------------------------------------------------
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
+    def last_id(self, name: str) -> int | None:
+        """The largest surrogate id ever handed out for ``name``, if it was recorded."""
+        return self._last_ids.get(name)
+
+    def stage(self, name: str, df: DataFrame, last_id: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` without publishing it.
 
-        Returns the written data read back, so later steps start from the
-        stored files instead of repeating the lineage.
+        ``last_id`` records the largest surrogate id handed out so far, so the
+        next load need not scan the table for it.  Returns the written data
+        read back, so later steps start from the stored files instead of
+        repeating the lineage.
         """
+        if last_id is not None:
+            self._staged_ids[name] = last_id
         version = self._current.get(name, (0, ""))[0] + 1
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
@@ -144,24 +167,30 @@ class Warehouse:
             return
         now = dt.datetime.now(dt.timezone.utc)
         rows = [
-            (name, self._current.get(name, (0, ""))[0] + 1, path, tag, now)
+            (name, self._current.get(name, (0, ""))[0] + 1, path, tag, now, self._staged_ids.get(name))
             for name, path in sorted(self._staged.items())
         ]
         self.spark.createDataFrame(rows, COMMIT_LOG).coalesce(1).write.mode("append").parquet(self._log_path)
-        for name, version, path, _, _ in rows:
+        for name, version, path, _, _, last in rows:
             self._current[name] = (version, path)
+            if last is not None:
+                self._last_ids[name] = last
+            else:
+                self._last_ids.pop(name, None)
         if tag is not None:
             query, batch = tag.rsplit(":", 1)
             self._batches[query] = max(int(batch), self._batches.get(query, -1))
         self._staged = {}
+        self._staged_ids = {}
 
     def abort(self) -> None:
         """Forget staged writes; their folders stay unreferenced."""
         self._staged = {}
+        self._staged_ids = {}
 
-    def write(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, tag: str | None = None, last_id: int | None = None) -> DataFrame:
         """Stage and commit a single table."""
-        out = self.stage(name, df)
+        out = self.stage(name, df, last_id)
         self.commit(tag)
         return out
 

@@ -19,7 +19,7 @@ from starmart.functions.columns import all_present, any_null
 from starmart.operators.incremental import ROW_KEY
 from starmart.operators.report import customer_report, join_on
 from starmart.operators.star import order_lines
-from starmart.operators.upsert import collapse, upsert
+from starmart.operators.upsert import collapse, upsert_counted
 from starmart.sources.store import Warehouse
 
 
@@ -49,7 +49,8 @@ def merge_staged_facts(warehouse: Warehouse, batch: DataFrame, run_ts: dt.dateti
     touched = fact.where(F.col("load_dttm") == F.lit(run_ts).cast("timestamp")).select(*key, *update)
     effective = collapse(incoming.unionByName(touched.join(incoming.select(*key), key, "left_semi")), key, update)
     staged = effective.unionByName(batch.where(any_null(key)).select(*key, *update))
-    warehouse.write("f_order", upsert(fact, staged, spec, run_ts), tag=tag)
+    table, last = upsert_counted(fact, staged, spec, run_ts, last_id=warehouse.last_id("f_order"))
+    warehouse.write("f_order", table, tag=tag, last_id=last)
 
 
 def replace_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: list[str], tag: str) -> None:

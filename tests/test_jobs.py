@@ -62,3 +62,15 @@ def test_duplicate_versions_can_be_refused(spark):
     with pytest.raises(ValueError):
         upsert(target, source, schemas.CUSTOMER_DIM, common.RUN_TS, on_duplicate="error")
     assert upsert(target, source, schemas.CUSTOMER_DIM, common.RUN_TS).count() == 1
+
+
+def test_last_ids_are_recorded_and_reused(spark, small):
+    wh = _fresh(spark, small, "last-ids")
+    assert wh.last_id("f_order") is None
+    sources = read_sources(spark, small)
+    job.run_warehouse(wh, sources, common.RUN_TS)
+    for name, spec in (("f_order", schemas.ORDER_FACT), ("d_customer", schemas.CUSTOMER_DIM)):
+        top = wh.read(name).agg({spec.id: "max"}).first()[0]
+        assert wh.last_id(name) == top
+    reopened = Warehouse(spark, wh.root)
+    assert reopened.last_id("f_order") == wh.last_id("f_order")
