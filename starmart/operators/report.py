@@ -29,10 +29,12 @@ from starmart.functions.columns import (
     not_done_count,
     status_count,
 )
-from starmart.schemas import AVG_MONEY, MEDIAN_DAYS, MONEY, REPORT_COLUMNS
+from starmart.schemas import AVG_MONEY, CRAFTSMAN_REPORT_COLUMNS, MEDIAN_DAYS, MONEY, REPORT_COLUMNS
 
 PERIOD_KEY = ["customer_id", "report_period"]
 CUSTOMER_ATTRIBUTES = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
+CRAFTSMAN_PERIOD_KEY = ["craftsman_id", "report_period"]
+CRAFTSMAN_ATTRIBUTES = ["craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -208,6 +210,33 @@ def customer_report(
     return report.join(attrs, "customer_id").select(*REPORT_COLUMNS)
 
 
+def craftsman_report(lines: DataFrame, craftsmen: DataFrame, top_scope: str = "craftsman") -> DataFrame:
+    """The monthly craftsman report over ``lines`` (narrow star lines).
+
+    One row per craftsman and creation month with the customer report's
+    measures over the orders the craftsman received: their total price
+    (``craftsman_money``, commission included), the platform's commission,
+    order count, mean price, median completion days, orders by status and
+    the craftsman's favourite category (over all months with
+    ``top_scope="craftsman"``, within the month with ``"month"``; ties go
+    to the smallest category).  It regroups the same checkpointed line
+    summary as the customer report, whose key already holds the craftsman,
+    so the star is read once and no line is shuffled by craftsman.
+    """
+    if top_scope == "craftsman":
+        scope = ["craftsman_id"]
+    elif top_scope == "month":
+        scope = list(CRAFTSMAN_PERIOD_KEY)
+    else:
+        raise ValueError("top_scope must be 'craftsman' or 'month'")
+    summary = line_summary(lines)
+    metrics = summary_metrics(summary, CRAFTSMAN_PERIOD_KEY).withColumnRenamed("customer_money", "craftsman_money")
+    cats = summary.groupBy(*scope, "product_type").agg(F.sum("lines").alias("_n"))
+    top_cat = top_value(cats, scope, "product_type", "_n", "top_product_category").drop("_n")
+    attrs = craftsmen.select("craftsman_id", *CRAFTSMAN_ATTRIBUTES)
+    return join_on(metrics, top_cat, scope).join(attrs, "craftsman_id").select(*CRAFTSMAN_REPORT_COLUMNS)
+
+
 def legacy_report(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The report rows the original SQL job produced on a first load.
 

@@ -30,6 +30,11 @@ def customer_report_all_ties(spark: SparkSession, folder: str) -> DataFrame:
     return rep.customer_report(_narrow(spark, folder), common.star(spark, folder)["d_customer"], ties="all")
 
 
+def craftsman_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly craftsman report over the whole star."""
+    return rep.craftsman_report(_narrow(spark, folder), common.star(spark, folder)["d_craftsman"])
+
+
 def legacy_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The original job's first-load report rows, with how many times each was repeated."""
     return rep.legacy_report(_narrow(spark, folder), common.star(spark, folder)["d_customer"])

@@ -104,6 +104,18 @@ REPORT = T.StructType(_fields(REPORT_SPEC))
 REPORT_COLUMNS = REPORT.fieldNames()
 MART = T.StructType(_fields(f"id bigint, {REPORT_SPEC}", nullable=False))
 MART_COLUMNS = MART.fieldNames()
+
+CRAFTSMAN_REPORT_SPEC = (
+    "craftsman_id bigint, craftsman_name string, craftsman_address string, "
+    "craftsman_birthday date, craftsman_email string, craftsman_money decimal(15,2), "
+    "platform_money decimal(15,2), count_order bigint, avg_price_order decimal(10,2), "
+    "median_time_order_completed decimal(10,1), top_product_category string, "
+    "count_order_created bigint, count_order_in_progress bigint, count_order_delivery bigint, "
+    "count_order_done bigint, count_order_not_done bigint, report_period string"
+)
+# Monthly craftsman report: the same measures over the orders each craftsman received.
+CRAFTSMAN_REPORT = T.StructType(_fields(CRAFTSMAN_REPORT_SPEC))
+CRAFTSMAN_REPORT_COLUMNS = CRAFTSMAN_REPORT.fieldNames()
 LOAD_LOG = T.StructType(_fields("id bigint, load_dttm timestamp", nullable=False))
 
 WAREHOUSE: dict[str, T.StructType] = {

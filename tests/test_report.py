@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from starmart.operators.report import customer_report, legacy_report
+from starmart.operators.report import craftsman_report, customer_report, legacy_report
 from starmart.operators.star import order_lines
 from tests.builders import GOLDEN_BATCH_1, d, star_frames
 
@@ -103,3 +103,43 @@ def test_legacy_rows_count_their_repeats(spark):
     rows = legacy_report(lines, s["d_customer"]).collect()
     # Months x tied categories x craftsmen used: customer 1 has 2 x 1 x 2, customer 2 has 1 x 2 x 2.
     assert sum(r.legacy_copies for r in rows) == 8
+
+
+def _craftsman_report(spark, facts, **kw):
+    s = star_frames(spark, facts)
+    lines = order_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"],
+                        customer_attributes=False, load_times=False)
+    return {(r.craftsman_id, r.report_period): r for r in craftsman_report(lines, s["d_craftsman"], **kw).collect()}
+
+
+def test_craftsman_report_golden(spark):
+    rows = _craftsman_report(spark, GOLDEN_BATCH_1)
+    assert set(rows) == {(1, "2024-01"), (2, "2024-01"), (2, "2024-02")}
+    one = rows[(1, "2024-01")]
+    assert (one.craftsman_name, one.craftsman_money, one.platform_money, one.count_order) == (
+        "Maker 1", Decimal("60.05"), Decimal("6.01"), 4)
+    assert (one.avg_price_order, one.median_time_order_completed, one.top_product_category) == (
+        Decimal("15.01"), Decimal("3.0"), "toys")
+    assert (one.count_order_created, one.count_order_in_progress, one.count_order_delivery,
+            one.count_order_done, one.count_order_not_done) == (0, 1, 0, 3, 1)
+    jan = rows[(2, "2024-01")]
+    # The null-status order counts as an order but in no status column.
+    assert (jan.craftsman_money, jan.count_order, jan.median_time_order_completed) == (
+        Decimal("10.00"), 2, Decimal("0.0"))
+    assert (jan.count_order_delivery, jan.count_order_not_done, jan.top_product_category) == (1, 1, "decor")
+    feb = rows[(2, "2024-02")]
+    assert (feb.craftsman_money, feb.platform_money, feb.count_order_created) == (
+        Decimal("7.50"), Decimal("0.75"), 1)
+
+
+def test_craftsman_report_ties_and_monthly_scope(spark):
+    facts = [
+        (1, 1, 1, "toys", "3.00", d(1, 2), None, "created"),
+        (2, 2, 1, "decor", "4.00", d(1, 3), None, "created"),
+        (3, 1, 1, "toys", "5.00", d(2, 4), None, "created"),
+    ]
+    overall = _craftsman_report(spark, facts)
+    assert {k: r.top_product_category for k, r in overall.items()} == {(1, "2024-01"): "toys", (1, "2024-02"): "toys"}
+    monthly = _craftsman_report(spark, facts, top_scope="month")
+    # January ties one toys and one decor order: the smaller category wins.
+    assert {k: r.top_product_category for k, r in monthly.items()} == {(1, "2024-01"): "decor", (1, "2024-02"): "toys"}
