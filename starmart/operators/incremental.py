@@ -209,3 +209,22 @@ def reconcile(mart: DataFrame, spend: DataFrame) -> DataFrame:
         | ~F.col("mart_money").eqNullSafe(F.col("star_money"))
     )
     return both.where(differ).select(*key, "mart_orders", "star_orders", "mart_money", "star_money")
+
+
+def late_loads(fact: DataFrame, days: int = 10) -> DataFrame:
+    """Per creation month, how many facts were loaded more than ``days`` days after creation.
+
+    Change detection follows load time while the report groups by creation
+    month, so every late fact makes a refresh restate an old month.  This
+    measures that: facts, late facts, their share and the longest delay,
+    one partial aggregate per task before the shuffle.  A fact without a
+    load time or creation date is counted but never late.
+    """
+    delay = F.datediff(F.to_date("load_dttm"), F.col("order_created_date"))
+    late = F.count_if(delay > F.lit(days))
+    return fact.groupBy(F.date_format("order_created_date", "yyyy-MM").alias("report_period")).agg(
+        F.count(F.lit(1)).alias("facts"),
+        late.alias("late_facts"),
+        (late / F.count(F.lit(1))).alias("late_share"),
+        F.max(delay).alias("max_delay_days"),
+    )

@@ -111,6 +111,11 @@ def next_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return inc.next_watermark(_delta(spark, folder))
 
 
+def late_order_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creation month, the share of facts loaded more than ten days after creation."""
+    return inc.late_loads(common.star(spark, folder)["f_order"], days=10)
+
+
 def approx_median_completion_days(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median completion days per customer and month."""
     return approx.approx_median_days(_narrow(spark, folder))

@@ -141,3 +141,24 @@ def test_pruned_change_detection_equals_full_filter(spark, odd):
                  dt.datetime(2030, 1, 1, tzinfo=UTC)):
         pruned = inc.delta_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"], mark)
         assert rows(pruned.collect()) == rows(inc.changed_lines(lines, mark).collect())
+
+
+def _at(month, day, hour=0, minute=0):
+    return dt.datetime(2024, month, day, hour, minute, tzinfo=UTC)
+
+
+def test_late_loads_per_creation_month(spark):
+    facts = [
+        (1, 1, 1, "toys", "1.00", d(1, 1), None, "created", _at(1, 11, 23, 30)),  # ten days: on time
+        (2, 1, 1, "toys", "1.00", d(1, 1), None, "created", _at(1, 12)),  # eleven days: late
+        (3, 1, 1, "toys", "1.00", d(1, 5), None, "created", None),  # no load time: never late
+        (4, 1, 1, "toys", "1.00", None, None, "created", _at(1, 1)),  # no creation date
+        (5, 2, 1, "toys", "1.00", d(2, 1), None, "done", _at(3, 14)),
+    ]
+    rows = {r.report_period: r for r in inc.late_loads(star_frames(spark, facts)["f_order"]).collect()}
+    assert set(rows) == {"2024-01", "2024-02", None}
+    jan = rows["2024-01"]
+    assert (jan.facts, jan.late_facts, jan.max_delay_days) == (3, 1, 11)
+    assert abs(jan.late_share - 1 / 3) < 1e-12
+    assert (rows["2024-02"].late_facts, rows["2024-02"].late_share, rows["2024-02"].max_delay_days) == (1, 1.0, 42)
+    assert (rows[None].facts, rows[None].late_facts, rows[None].max_delay_days) == (1, 0, None)
