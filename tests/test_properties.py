@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starmart import schemas
 from starmart.operators import incremental as inc
-from starmart.operators.report import customer_report
+from starmart.operators.report import craftsman_report, customer_report
 from starmart.operators.star import order_lines
 from starmart.plans import warehouse as job
 from starmart.sources.store import Warehouse, new_run_folder
@@ -80,3 +81,44 @@ def test_incremental_refresh_equals_rebuild(spark, data):
         if key in ids_before:
             assert r.id == ids_before[key]
     assert mart.select("id").distinct().count() == mart.count()
+
+
+def _median(values):
+    values = sorted(values)
+    if not values:
+        return Decimal("0.0")
+    mid = len(values) // 2
+    exact = values[mid] if len(values) % 2 else (values[mid - 1] + values[mid]) / 2
+    return Decimal(str(exact)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=facts())
+def test_craftsman_report_agrees_with_brute_force_and_customer_report(spark, rows):
+    s = star_frames(spark, rows)
+    lines = order_lines(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"],
+                        customer_attributes=False, load_times=False)
+    crafts = {(r.craftsman_id, r.report_period): r for r in craftsman_report(lines, s["d_craftsman"]).collect()}
+    expected = {}
+    for _, _, craftsman, _, price, created, completed, status in rows:
+        group = expected.setdefault((craftsman, created.strftime("%Y-%m")), {"n": 0, "money": Decimal(0), "days": [],
+                                                                              "done": 0})
+        group["n"] += 1
+        group["money"] += Decimal(price)
+        group["done"] += status == "done"
+        if completed is not None:
+            group["days"].append((completed - created).days)
+    assert set(crafts) == set(expected)
+    for key, want in expected.items():
+        got = crafts[key]
+        assert (got.count_order, got.craftsman_money, got.count_order_done) == (want["n"], want["money"], want["done"])
+        assert got.median_time_order_completed == _median(want["days"])
+    per_month = {}
+    for r in customer_report(lines, s["d_customer"]).collect():
+        total = per_month.setdefault(r.report_period, [0, Decimal(0)])
+        total[0] += r.count_order
+        total[1] += r.customer_money
+    for r in crafts.values():
+        per_month[r.report_period][0] -= r.count_order
+        per_month[r.report_period][1] -= r.craftsman_money
+    assert all(n == 0 and money == 0 for n, money in per_month.values())
