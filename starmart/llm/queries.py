@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import sharding, wavelet
+from starmart.llm import bpe, packing, sharding, wavelet
 from starmart.sources.tables import table_path
 
 
@@ -28,3 +28,21 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as token shards and read back: place, length and checksum of each."""
     return wavelet.read_documents(wavelet.write_shards(documents(spark, folder), tokenizer_path(), end_id=2))
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Pieces of ``docs`` with their places in sequences of 4096 tokens."""
+    return packing.pack_pieces(packing.cut_documents(docs, tokenizer_path(), end_id=1, capacity=4096), capacity=4096)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens."""
+    return pack(documents(spark, folder))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and checksums of the ids and of the decoded text of every document."""
+    encoded = bpe.encode_texts(documents(spark, folder), tokenizer_path())
+    return bpe.decode_ids(encoded, tokenizer_path()).select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

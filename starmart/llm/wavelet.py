@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import tokens
+from starmart.llm.batches import bounded
 from starmart.llm.staging import staged
 
 #: A shard is closed once it has so many ids; a document is never split.
@@ -145,7 +146,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, end = tokens.text_encoder(definition), np.uint32(end_id).tobytes()
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             ids = pa.array([encode_text(t.as_py()) + end for t in batch["text"]], pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
