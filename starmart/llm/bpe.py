@@ -25,7 +25,7 @@ from starmart.llm import tokens
 from starmart.llm.batches import bounded
 
 #: Pairs of tokens whose compatibility a worker remembers.
-PAIRS_KEPT = 200_000
+PAIRS_KEPT = 60_000
 _WORD_END = "\0"
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, packing, sharding, wavelet
+from starmart.llm import bpe, packing, repeats, sharding, simhash, wavelet
 from starmart.sources.tables import table_path
 
 
@@ -46,3 +46,15 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode_ids(encoded, tokenizer_path()).select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document: three-word shingles, at most two differing bits."""
+    return simhash.near_duplicates(documents(spark, folder), shingle_words=3, max_bits=2)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that smaller ids also have."""
+    cut = repeats.remove_repeats(documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "removal.n_bytes", "removal.n_removed", "removal.n_spans",
+                      F.sha2("removal.kept", 256).alias("kept_sha256"))

@@ -1,8 +1,9 @@
 """Token ids of whole texts, each distinct word encoded once.
 
-For a tokenizer that drops white space, the words between spaces are encoded
-independently of each other, so a worker keeps the ids of the words it has seen
-and joins them.  Workers outlive tasks, and so does what they keep.
+For a tokenizer that drops white space and case, the words between spaces are
+encoded independently of each other, and so is punctuation after a letter.  A
+worker keeps the ids of the words it has seen and joins them.  Workers outlive
+tasks, and so does what they keep.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers, and the longest word worth remembering.
-WORDS_KEPT, LONGEST_KEPT = 350_000, 64
+#: Words, and words without closing punctuation, that a worker remembers, and the longest word worth remembering.
+WORDS_KEPT, STEMS_KEPT, LONGEST_KEPT = 120_000, 220_000, 64
+_CLOSING = "!#$%&*,.:;?"
 
 
 def read_tokenizer(path: str) -> str:
@@ -23,8 +25,8 @@ def read_tokenizer(path: str) -> str:
         definition = file.read()
     apart = plain_tokenizer(definition)
     ids = lambda text: apart.encode(text, add_special_tokens=False).ids
-    if ids(" It's a\n test, 12") != [i for word in ("It's", "a", "test,", "12") for i in ids(word)]:
-        raise ValueError(f"{path}: this tokenizer encodes white space, so words can't be encoded one by one")
+    if ids(" It's a\n TEST,* 12") != [i for word in ("it's", "a", "test", ",*", "12") for i in ids(word)]:
+        raise ValueError(f"{path}: words can't be encoded one by one, in lower case and without their punctuation")
     return definition
 
 
@@ -38,7 +40,14 @@ def plain_tokenizer(definition: str) -> Tokenizer:
 
 def joined_words(encode_word: Callable[[str], bytes]) -> Callable[[str | None], bytes]:
     """A function from a text to the joined results of ``encode_word``; null is empty."""
-    kept = functools.lru_cache(WORDS_KEPT)(encode_word)
+    kept_stem = functools.lru_cache(STEMS_KEPT)(encode_word)
+
+    @functools.lru_cache(WORDS_KEPT)
+    def kept(word: str) -> bytes:
+        stem = word.rstrip(_CLOSING)
+        closing = word[len(stem):] if stem[-1:].isalpha() else ""
+        word = word.removesuffix(closing)
+        return kept_stem(word.lower() if word.isascii() and "<" not in word else word) + (kept_stem(closing) if closing else b"")
 
     def encode(text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")

@@ -144,13 +144,8 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
     """
     definition = tokens.read_tokenizer(tokenizer_path)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, end = tokens.text_encoder(definition), np.uint32(end_id).tobytes()
-        for batch in bounded(batches, "text"):
-            ids = pa.array([encode_text(t.as_py()) + end for t in batch["text"]], pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = tokens.text_encoder(definition), np.uint32(end_id).tobytes()
         part, seq = TaskContext.get().partitionId(), 0
         doc_ids, ends, held, size = [], [], [], 0
 
@@ -160,9 +155,9 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
                                    pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("tokens", pa.int64()),
                                               ("shard", pa.binary())]))
 
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
-                held.append(ids.as_py())
+        for batch in bounded(batches, "text"):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                held.append(encode(text.as_py()) + end)
                 size += len(held[-1]) // 4
                 doc_ids.append(doc_id)
                 ends.append(size)
@@ -172,8 +167,8 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
         if doc_ids:
             yield shard()
 
-    encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ranges are found by reading a sample first, so texts are only encoded after they are dealt out.
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return staged(ordered.mapInArrow(build, "part int, seq int, tokens long, shard binary"), "token-shards")
 
 
