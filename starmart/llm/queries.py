@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, packing, repeats, sharding, simhash, wavelet
+from starmart.llm import bpe, fingerprints, licenses, neighbours, packing, quality, repeats, sharding, simhash, wavelet
 from starmart.sources.tables import table_path
 
 
@@ -58,3 +58,23 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "removal.n_bytes", "removal.n_removed", "removal.n_spans",
                       F.sha2("removal.kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy, and how alike they are."""
+    return fingerprints.compare_edited(documents(spark, folder))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, and whether to keep it."""
+    return quality.judge(documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors for every twentieth vector id."""
+    return neighbours.nearest(spark.read.parquet(table_path(folder, "embeddings")), "vec_id % 20 = 0", wanted=20)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return licenses.find_licenses(documents(spark, folder))
