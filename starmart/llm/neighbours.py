@@ -29,7 +29,7 @@ SAMPLE, PER_CENTROID, PART = 20_000, 250, 5_000
 #: A vector joins every list whose centroid is at most so many times as far as its closest one, up to COPIES lists.
 BORDER, COPIES = 1.02, 3
 #: Share of true neighbours in the sample that the lists read must hold.
-RECALL = 0.97
+RECALL = 0.99
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
