@@ -6,8 +6,8 @@ stretches make the name of a stretch twice as long.  Names are hashes, so positi
 needn't be ranked anew at each length; they are sorted and compared across documents
 at two lengths only, and positions that are alone at the first are out of the second:
 
-1. at 20 bytes, where of all names in a 50-byte window the smallest speaks for it,
-   so that about one position in sixteen is sent;
+1. at 28 bytes, where of all names in a 50-byte window the smallest speaks for it,
+   so that about one position in twelve is sent;
 2. at 50 bytes, for the windows whose short name another document has too.
 
 Documents are packed in ascending doc_id order into blocks, which send each name once.
@@ -32,8 +32,8 @@ from starmart.llm.batches import bounded
 from starmart.sources.store import new_run_folder
 
 #: Bytes of text in a block, and blocks whose names one task compares for each of its partitions.
-BLOCK_BYTES, BLOCKS_PER_BUCKET = 2 << 20, 12
-_SHORT = 20
+BLOCK_BYTES, BLOCKS_PER_BUCKET = 2 << 20, 4
+_SHORT = 28
 _LETTERS = np.random.default_rng(50).integers(0, 2**64, 256, np.uint64)
 
 
@@ -161,7 +161,7 @@ def _write_blocks(docs: DataFrame) -> DataFrame:
         pack, "block long, rest binary, ends binary, ranks binary, body binary")
     name = f"text_blocks_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks.write.bucketBy(buckets, "block").option("path", new_run_folder(spark, "text-blocks")).saveAsTable(name)
+    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_run_folder(spark, "text-blocks")).saveAsTable(name)
     return spark.table(name)
 
 
@@ -207,8 +207,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     stays null; null ids count as equal and smaller than any other; rows that repeat an
     id never take anything from each other.
     """
-    if length < 2 * _SHORT:
-        raise ValueError(f"length must be {2 * _SHORT} or more")
+    if length <= _SHORT:
+        raise ValueError(f"length must be over {_SHORT}")
     if "removal" in docs.columns or "_text" in docs.columns:
         raise ValueError("docs can't have a column removal or _text")
     blocks = _write_blocks(docs)
