@@ -55,9 +55,15 @@ def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def init_tables(warehouse: Warehouse, reset: bool = False) -> None:
-    """Create the mart and its load log empty if missing; ``reset`` empties both."""
-    warehouse.create(schemas.MART_TABLE, schemas.MART, reset=reset)
-    warehouse.create(schemas.LOG_TABLE, schemas.LOAD_LOG, reset=reset)
+    """Create the star, the mart and its load log empty where missing; ``reset`` empties mart and log.
+
+    All of it is one commit: a mart emptied without its log would never be refilled.
+    """
+    report = {schemas.MART_TABLE: schemas.MART, schemas.LOG_TABLE: schemas.LOAD_LOG}
+    for name, schema in {**schemas.WAREHOUSE, **report}.items():
+        if not warehouse.exists(name) or (reset and name in report):
+            warehouse.stage(name, warehouse.spark.createDataFrame([], schema))
+    warehouse.commit()
 
 
 def table_summary(warehouse: Warehouse, names: list[str]) -> DataFrame:
@@ -89,12 +95,16 @@ class StarLoad:
 
 
 def load_star(warehouse: Warehouse, feed: DataFrame, run_ts: dt.datetime, touch: str = "always",
-              tag: str | None = None) -> StarLoad:
-    """Upsert the three dimensions and the fact table from ``feed`` in one commit."""
+              tag: str | None = None, touch_dimensions: str | None = None) -> StarLoad:
+    """Upsert the three dimensions and the fact table from ``feed`` in one commit.
+
+    ``touch`` says which matched rows get ``run_ts``: all, or only changed ones;
+    ``touch_dimensions`` says so for the dimensions, if they differ.
+    """
     old = read_star(warehouse)
     new = {}
     for spec in schemas.DIMENSIONS:
-        table, last = load_dimension_counted(old[spec.name], feed, spec, run_ts, touch, warehouse.last_id(spec.name))
+        table, last = load_dimension_counted(old[spec.name], feed, spec, run_ts, touch_dimensions or touch, warehouse.last_id(spec.name))
         new[spec.name] = warehouse.stage(spec.name, table, last)
     staged = resolve_keys(feed, new["d_craftsman"], new["d_customer"], new["d_product"]).checkpoint()
     table, last = upsert_counted(old["f_order"], staged, schemas.ORDER_FACT, run_ts, touch,
@@ -184,10 +194,13 @@ def refresh_mart(warehouse: Warehouse) -> RefreshPlan:
 
 
 def run_warehouse(warehouse: Warehouse, sources: dict[str, DataFrame], run_ts: dt.datetime,
-                  full_refresh: bool = False, touch: str = "always") -> DataFrame:
+                  full_refresh: bool = False, touch_dimensions: str = "changed") -> DataFrame:
     """Whole job: consolidate, quarantine null keys, load the star, refresh the mart.
 
-    Returns the mart.  ``full_refresh`` empties the mart and the log first.
+    Returns the mart.  ``full_refresh`` empties the mart and the log first.  A rerun
+    with the same ``run_ts`` doesn't load the star again if that load was committed.
+    Dimension rows that are sent again unchanged keep their load time, so they don't
+    make the refresh recompute all their customers.
     """
     from starmart.sources.systems import consolidate_sources
 
@@ -195,15 +208,17 @@ def run_warehouse(warehouse: Warehouse, sources: dict[str, DataFrame], run_ts: d
     mark = inc.watermark_value(warehouse.read(schemas.LOG_TABLE))
     if run_ts <= mark:
         raise ValueError(f"run_ts {run_ts} must be later than the stored watermark {mark}")
-    feed = stage_feed(warehouse, consolidate_sources(sources))
-    warehouse.write(QUARANTINE_TABLE, quarantine(feed))
-    load_star(warehouse, without_null_keys(feed), run_ts, touch)
+    load = f"star-{run_ts.timestamp():.6f}"
+    if not warehouse.has_batch(load, 0):
+        feed = stage_feed(warehouse, consolidate_sources(sources))
+        warehouse.write(QUARANTINE_TABLE, quarantine(feed))
+        load_star(warehouse, without_null_keys(feed), run_ts, tag=f"{load}:0", touch_dimensions=touch_dimensions)
     refresh_mart(warehouse)
     return warehouse.read(schemas.MART_TABLE)
 
 
 def replay_by_day(warehouse: Warehouse, feed: DataFrame, first_day: dt.date, days: int,
-                  run_ts: dt.datetime, touch: str = "always") -> DataFrame:
+                  run_ts: dt.datetime, touch_dimensions: str = "changed") -> DataFrame:
     """Load ``feed`` in creation-day batches, refreshing the mart after each.
 
     Batch 0 holds rows created before ``first_day`` (or with no date);
@@ -218,6 +233,6 @@ def replay_by_day(warehouse: Warehouse, feed: DataFrame, first_day: dt.date, day
             batch = feed.where(created.isNull() | (created < F.lit(first_day)))
         else:
             batch = feed.where(created == F.lit(first_day + dt.timedelta(days=k - 1)))
-        load_star(warehouse, batch, run_ts + dt.timedelta(days=k), touch)
+        load_star(warehouse, batch, run_ts + dt.timedelta(days=k), touch_dimensions=touch_dimensions)
         refresh_mart(warehouse)
     return warehouse.read(schemas.MART_TABLE)

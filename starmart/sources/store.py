@@ -37,14 +37,15 @@ COMMIT_LOG = T.StructType(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``; a job must not fall back to a
-    machine-local folder, since executors on other hosts could not see it.
+    Taken from ``spark.checkpoint.dir``, or else a folder in the warehouse
+    directory; a job must not fall back to a machine-local folder, since
+    executors on other hosts could not see it.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder every executor can reach")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return folder.rstrip("/")
 
 

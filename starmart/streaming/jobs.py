@@ -48,7 +48,7 @@ def status_counts_stream(spark: SparkSession, warehouse: Warehouse, facts_path:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge.replace_rows(warehouse, STATUS_TABLE, batch, ["customer_id", "report_period"],
-                           merge.batch_tag("status", batch_id))
+                           merge.batch_tag(merge.stream_name("status", checkpoint), batch_id))
 
     _run_foreach(counts, handle, checkpoint, mode="update")
     return warehouse.read(STATUS_TABLE)
@@ -65,7 +65,7 @@ def report_stream(spark: SparkSession, warehouse: Warehouse, facts_path: str, st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge.refresh_report_for(warehouse, batch, star, SEEN_TABLE, REPORT_TABLE,
-                                 merge.batch_tag("report", batch_id))
+                                 merge.batch_tag(merge.stream_name("report", checkpoint), batch_id))
 
     _run_foreach(facts, handle, checkpoint)
     return warehouse.read(REPORT_TABLE).select(*schemas.REPORT_COLUMNS)
@@ -78,7 +78,7 @@ def fact_merge_stream(spark: SparkSession, warehouse: Warehouse, landing: str, r
     stream = file_stream(spark, landing, schema, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_staged_facts(warehouse, batch, run_ts, merge.batch_tag("facts", batch_id))
+        merge.merge_staged_facts(warehouse, batch, run_ts, merge.batch_tag(merge.stream_name("facts", checkpoint), batch_id))
 
     _run_foreach(stream, handle, checkpoint)
     return warehouse.read("f_order")

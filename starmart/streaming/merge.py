@@ -10,6 +10,7 @@ had not) writes nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ def batch_tag(query: str, batch_id: int) -> str:
     return f"{query}:{batch_id}"
 
 
+def stream_name(kind: str, checkpoint: str) -> str:
+    """A stream's name in the commit log.
+
+    Batch ids count from 0 in each checkpoint, so the name depends on it: two
+    streams into one warehouse are never taken for replays of each other.
+    """
+    return f"{kind}-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _done(warehouse: Warehouse, tag: str) -> bool:
     query, batch = tag.rsplit(":", 1)
     return warehouse.has_batch(query, int(batch))
@@ -85,4 +95,4 @@ def refresh_report_for(warehouse: Warehouse, facts_batch: DataFrame, dims: dict[
     warehouse.commit(tag)
 
 
-__all__ = ["batch_tag", "merge_staged_facts", "replace_rows", "refresh_report_for", "ROW_KEY"]
+__all__ = ["batch_tag", "stream_name", "merge_staged_facts", "replace_rows", "refresh_report_for", "ROW_KEY"]

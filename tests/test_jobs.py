@@ -74,3 +74,21 @@ def test_last_ids_are_recorded_and_reused(spark, small):
         assert wh.last_id(name) == top
     reopened = Warehouse(spark, wh.root)
     assert reopened.last_id("f_order") == wh.last_id("f_order")
+
+
+def test_rerun_after_a_stop_loads_no_fact_twice(spark, small, monkeypatch):
+    wh = Warehouse(spark, new_run_folder(spark, "test-rerun"))
+    sources = read_sources(spark, small)
+
+    def stop(_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(job, "refresh_mart", stop)
+        with pytest.raises(KeyboardInterrupt):
+            job.run_warehouse(wh, sources, common.RUN_TS)
+    facts = wh.read("f_order").count()
+    mart = job.run_warehouse(Warehouse(spark, wh.root), sources, common.RUN_TS)
+    wh.refresh()
+    assert wh.read("f_order").count() == facts > 0
+    assert mart.count() > 0

@@ -121,3 +121,14 @@ def test_replayed_micro_batch_is_skipped(spark):
     assert [tuple(r) for r in wh.read("counts").collect()] == [(1, "a", 5)]
     restarted = Warehouse(spark, root)
     assert restarted.has_batch("counts", 0) and not restarted.has_batch("counts", 1)
+
+
+def test_second_stream_into_a_warehouse_is_not_a_replay(spark, odd):
+    root = new_run_folder(spark, "test-stream-two")
+    facts = common.star(spark, odd)["f_order"].select(*schemas.STAGED_FACT_COLUMNS)
+    wh = Warehouse(spark, f"{root}/wh")
+    wh.create("f_order", schemas.F_ORDER)
+    complete = facts.dropna().dropDuplicates(list(schemas.ORDER_FACT.key))
+    for i, path in enumerate(_split(complete, f"{root}/arrivals", 2)):
+        jobs.fact_merge_stream(spark, wh, path, common.RUN_TS, f"{root}/ckpt-{i}")
+    assert wh.read("f_order").count() == complete.count()
