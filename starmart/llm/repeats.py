@@ -4,16 +4,18 @@ This is suffix sorting by prefix doubling, cut off at the length that matters.
 position's name stands for the bytes that follow it: names of two neighbouring
 stretches make the name of a stretch twice as long.  Names are hashes, so positions
 needn't be ranked anew at each length; they are sorted and compared across documents
-at two lengths only, and positions that are alone at the first are out of the second:
+at two lengths only, and positions that are settled at the first are out of the second:
 
-1. at 28 bytes, where of all names in a 50-byte window the smallest speaks for it,
-   so that about one position in twelve is sent;
-2. at 50 bytes, for the windows whose short name another document has too.
+1. At 28 bytes, the smallest of all names in a 50-byte window speaks for it.  Windows
+   that follow each other mostly have the same spokesman, so about one position in
+   twelve is sent, with a sum over the windows it speaks for.  Where an earlier block
+   has the same spokesman and sum, it has all these windows.
+2. At 50 bytes, only windows are compared whose spokesman speaks for different windows
+   elsewhere: those at the edges of repeated passages.
 
 Documents are packed in ascending doc_id order into blocks, which send each name once.
-A name that an earlier block has is a repeat; repeats within a block are found there.
-Names have 64 bits: among a billion different windows, the chance that any two are
-taken for equal is about 3 %.
+Repeats within a block are found there.  Names have 64 bits: among a billion different
+windows, the chance that any two are taken for equal is about 3 %.
 """
 
 from __future__ import annotations
@@ -29,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import bounded
+from starmart.llm.staging import staged
 from starmart.sources.store import new_run_folder
 
 #: Bytes of text in a block, and blocks whose names one task compares for each of its partitions.
 BLOCK_BYTES, BLOCKS_PER_BUCKET = 2 << 20, 4
-_SHORT = 28
+#: Bytes of the shorter names, and positions named at once, few enough for a processor's cache.
+_SHORT, _AT_ONCE = 28, 1 << 14
 _LETTERS = np.random.default_rng(50).integers(0, 2**64, 256, np.uint64)
 
 
@@ -67,40 +71,83 @@ def _lowest(names: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(names[:len(names) - rest], names[rest:]) if rest else names
 
 
+def _windows(body: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The name of each window of ``length`` bytes, and its spokesman."""
+    count = max(0, len(body) - length + 1)
+    windows, spokesmen = np.empty(count, np.uint64), np.empty(count, np.uint64)
+    for at in range(0, count, _AT_ONCE):
+        short, windows[at:at + _AT_ONCE] = _names(body[at:at + _AT_ONCE + length - 1], (_SHORT, length))
+        spokesmen[at:at + _AT_ONCE] = _lowest(short, length - _SHORT + 1)
+    return windows, spokesmen
+
+
+def _starts(*sorted_keys: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any key."""
+    new = np.ones(len(sorted_keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in sorted_keys])
+    return new
+
+
 class _Block:
-    """The windows of a block's documents."""
+    """The windows of a block's documents, in runs that have one spokesman."""
 
     def __init__(self, ends: bytes, ranks: bytes, body: bytes, length: int):
         self.ends, ranks = np.frombuffer(ends, "<i8"), np.frombuffer(ranks, "<i8")
         self.body, self.length = np.frombuffer(body, np.uint8), length
+        windows, spokesmen = _windows(self.body, length)
         sizes = np.diff(self.ends, prepend=0)
-        if len(self.body) < length:
-            self.starts, self.windows, self.spokesmen, self.rank = np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2, ranks[:0]
-            return
-        short, windows = _names(self.body, (_SHORT, length))
-        left = np.repeat(self.ends, sizes)[:len(windows)] - np.arange(len(windows))
-        self.starts = np.flatnonzero(left >= length)
-        self.windows = windows[self.starts]
-        self.spokesmen = _lowest(short, length - _SHORT + 1)[self.starts]
+        inside = np.ones(len(windows), bool)
+        for end, size in zip(self.ends.tolist(), sizes.tolist(), strict=True):
+            inside[max(end - size, end - length + 1):end] = False
+        self.starts = np.flatnonzero(inside)
+        self.windows, spokesmen = windows[self.starts], spokesmen[self.starts]
+        document = np.repeat(np.arange(len(sizes), dtype=np.int32), np.maximum(sizes - length + 1, 0))
+        runs = np.flatnonzero(_starts(spokesmen, document))
+        self.run_sizes = np.diff(runs, append=len(document))
+        self.spokesmen = spokesmen[runs]
+        #: Equal for runs of the same windows.
+        self.sums = np.add.reduceat(self.windows, runs) if len(runs) else self.windows
         #: Equal for documents of equal id.
-        self.rank = np.repeat(ranks, sizes)[self.starts]
-
-    def short_names(self) -> np.ndarray:
-        changed = np.flatnonzero(np.diff(self.spokesmen, prepend=~self.spokesmen[:1]))
-        return np.unique(self.spokesmen[changed])
-
-    def repeated(self, earlier: np.ndarray) -> np.ndarray:
-        """Which windows an earlier block (by their names) or a smaller id in this block has."""
-        changed = np.flatnonzero((np.diff(self.spokesmen, prepend=~self.spokesmen[:1]) != 0) | (np.diff(self.rank, prepend=-1) != 0))
-        order = np.lexsort((self.rank[changed], self.spokesmen[changed]))
-        names, ranks = self.spokesmen[changed][order], self.rank[changed][order]
-        shared = np.unique(names[1:][(names[1:] == names[:-1]) & (ranks[1:] != ranks[:-1])])
-        found = _among(self.windows, earlier)
-        near = np.flatnonzero(_among(self.spokesmen, shared))
-        names, place = np.unique(self.windows[near], return_inverse=True)
-        first = np.full(len(names), np.iinfo(np.int64).max)
-        np.minimum.at(first, place, self.rank[near])
-        found[near] |= self.rank[near] > first[place]
+        self.ranks = ranks[document[runs]]
+
+    def _places(self, runs: np.ndarray) -> np.ndarray:
+        """The windows in the chosen runs."""
+        return np.flatnonzero(np.repeat(runs, self.run_sizes))
+
+    def spoken_for(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different spokesmen in order, and for each the sum over its different runs."""
+        order = np.lexsort((self.sums, self.spokesmen))
+        spokesmen, sums = self.spokesmen[order], self.sums[order]
+        different = _starts(spokesmen, sums)
+        spokesmen, sums = spokesmen[different], sums[different]
+        first = np.flatnonzero(_starts(spokesmen))
+        return spokesmen[first], np.add.reduceat(sums, first) if len(first) else sums
+
+    def windows_of(self, spokesmen: np.ndarray) -> np.ndarray:
+        return np.unique(self.windows[self._places(_among(self.spokesmen, spokesmen))])
+
+    def repeated(self, known: np.ndarray, unsettled: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Which windows an earlier block or a smaller id in this block has.
+
+        Earlier blocks have all windows of the ``known`` spokesmen, and of the
+        ``unsettled`` ones those in ``earlier``.
+        """
+        order = np.lexsort((self.sums, self.spokesmen))
+        spokesmen, sums, ranks = self.spokesmen[order], self.sums[order], self.ranks[order]
+        new_run, new_spokesman = _starts(spokesmen, sums), _starts(spokesmen)
+        # Equal runs stay in order of rank, so the first one has the smallest.
+        whole, mixed = np.zeros(len(order), bool), np.zeros(len(order), bool)
+        whole[order] = ranks > ranks[new_run][np.cumsum(new_run) - 1]
+        groups = np.cumsum(new_spokesman) - 1
+        mixed[order] = (np.bincount(groups, new_run) > 1)[groups]
+        found = np.repeat(whole | _among(self.spokesmen, known), self.run_sizes)
+
+        near = self._places(_among(self.spokesmen, unsettled))
+        found[near] |= _among(self.windows[near], earlier)
+        near = self._places(mixed & ~whole)
+        rank = np.repeat(self.ranks, self.run_sizes)[near]
+        _, first, place = np.unique(self.windows[near], return_index=True, return_inverse=True)
+        found[near] |= rank > rank[first][place]
         return found
 
     def covered(self, repeated: np.ndarray) -> np.ndarray:
@@ -165,36 +212,45 @@ def _write_blocks(docs: DataFrame) -> DataFrame:
     return spark.table(name)
 
 
-def _send(block: int, names: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A block's sorted names, split by range into buckets."""
+def _send(block: int, names: np.ndarray, sums: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A block's sorted names and their sums, split by range into buckets."""
     cuts = np.searchsorted(names, np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64))
-    parts = [p.tobytes() for p in np.split(names, cuts)]
-    return pa.record_batch({"bucket": pa.array(range(buckets), pa.int32()), "block": pa.array([block] * buckets, pa.int64()),
-                            "names": pa.array(parts, pa.binary())})
+    filled = np.flatnonzero(np.diff(cuts, prepend=0, append=len(names)))
+    parts = [[p.tobytes() for p in np.split(x, cuts)] if len(x) else [b""] * buckets for x in (names, sums)]
+    return pa.record_batch({"bucket": pa.array(filled.astype(np.int32)), "block": pa.array([block] * len(filled), pa.int64()),
+                            "names": pa.array([parts[0][i] for i in filled], pa.binary()),
+                            "sums": pa.array([parts[1][i] for i in filled], pa.binary())})
 
 
-def _answer(sent: DataFrame, earlier_only: bool) -> DataFrame:
-    """For each block, the names that another block has too, or that an earlier one has."""
+def _answer(sent: DataFrame) -> DataFrame:
+    """What each block learns about its names from the others.
+
+    ``known``: those that an earlier block has with the same sum; ``unsettled``: other
+    ones that a block has with another sum.  Names sent without sums have equal ones.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         blocks = table["block"].to_numpy()
-        parts = [np.frombuffer(n.as_py(), np.uint64) for n in table["names"]]
         order = np.argsort(blocks)
-        names = np.concatenate([parts[i] for i in order])
-        owner = np.repeat(np.arange(len(order)), [len(parts[i]) for i in order])
-        by_name = np.argsort(names, kind="stable")
+        names, sums = ([np.frombuffer(x.as_py(), np.uint64) for x in table[c]] for c in ("names", "sums"))
+        owner = np.repeat(np.arange(len(order), dtype=np.int32), [len(names[i]) for i in order])
+        names, sums = (np.concatenate([x[i] for i in order]) for x in (names, sums))
+        by_name = np.lexsort((sums, names)) if len(sums) else np.argsort(names, kind="stable")
         names, owner = names[by_name], owner[by_name]
-        same = names[1:] == names[:-1]
-        hit = np.concatenate([[False], same])[:len(names)]
-        if not earlier_only:
-            hit |= np.concatenate([same, [False]])[:len(names)]
-        names, owner = names[hit], owner[hit]
-        by_owner = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[by_owner], np.arange(1, len(order)))
-        return pa.table({"block": pa.array(blocks[order]), "names": pa.array([p.tobytes() for p in np.split(names[by_owner], cuts)], pa.binary())})
-
-    return sent.groupBy("bucket").applyInArrow(compare, "block long, names binary").where("length(names) > 0").groupBy(
-        F.col("block").alias("_block")).agg(F.collect_list("names").alias("known"))
+        new_name = _starts(names)
+        new_sum = _starts(names, sums[by_name]) if len(sums) else new_name
+        groups = np.cumsum(new_name) - 1
+        unsettled = new_sum & (np.bincount(groups, new_sum) > 1)[groups]
+        columns = {"block": pa.array(blocks[order])}
+        for column, chosen in (("known", ~new_sum), ("unsettled", unsettled)):
+            by_owner = np.argsort(owner[chosen], kind="stable")
+            cuts = np.searchsorted(owner[chosen][by_owner], np.arange(1, len(order)))
+            columns[column] = pa.array([p.tobytes() for p in np.split(names[chosen][by_owner], cuts)], pa.binary())
+        return pa.table(columns)
+
+    told = sent.groupBy("bucket").applyInArrow(compare, "block long, known binary, unsettled binary")
+    return told.where("length(known) + length(unsettled) > 0").groupBy(F.col("block").alias("_block")).agg(
+        F.collect_list("known").alias("known"), F.collect_list("unsettled").alias("unsettled"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -213,31 +269,33 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError("docs can't have a column removal or _text")
     blocks = _write_blocks(docs)
     buckets = max(1, blocks.select("block").count() // BLOCKS_PER_BUCKET)
-    columns = ["block", "ends", "ranks", "body"]
+    columns = ["ends", "ranks", "body"]
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, *data in zip(*(batch[c] for c in columns), strict=True):
-                yield _send(block.as_py(), _Block(*(d.as_py() for d in data), length).short_names(), buckets)
+            for block, *data in zip(*(batch[c] for c in ["block", *columns]), strict=True):
+                yield _send(block.as_py(), *_Block(*(d.as_py() for d in data), length).spoken_for(), buckets)
 
     def long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, *data, known in zip(*(batch[c] for c in [*columns, "known"]), strict=True):
-                windows = _Block(*(d.as_py() for d in data), length)
-                yield _send(block.as_py(), np.unique(windows.windows[_among(windows.spokesmen, _received(known))]), buckets)
+            for block, unsettled, *data in zip(*(batch[c] for c in ["block", "unsettled", *columns]), strict=True):
+                windows = _Block(*(d.as_py() for d in data), length).windows_of(_received(unsettled))
+                yield _send(block.as_py(), windows, windows[:0], buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rest, *data, known in zip(*(batch[c] for c in ["rest", *columns[1:], "known"]), strict=True):
+            for rest, known, unsettled, earlier, *data in zip(
+                    *(batch[c] for c in ["rest", "known", "unsettled", "earlier", *columns]), strict=True):
                 windows = _Block(*(d.as_py() for d in data), length)
-                gone = windows.covered(windows.repeated(_received(known)))
+                gone = windows.covered(windows.repeated(*map(_received, (known, unsettled, earlier))))
                 yield _cut_texts(pa.ipc.open_stream(rest.as_py()).read_all(), windows, gone)
 
-    sent = "bucket int, block long, names binary"
-    shared = _answer(blocks.select(*columns).mapInArrow(short, sent), earlier_only=False)
-    asked = blocks.select(*columns).join(shared, F.col("block") == F.col("_block")).drop("_block")
-    earlier = _answer(asked.mapInArrow(long, sent), earlier_only=True)
-    told = blocks.join(earlier, F.col("block") == F.col("_block"), "left").drop("_block")
+    sent = "bucket int, block long, names binary, sums binary"
+    told = staged(_answer(blocks.select("block", *columns).mapInArrow(short, sent)), "shared-names")
+    asked = blocks.select("block", *columns).join(told.select("_block", "unsettled"), F.col("block") == F.col("_block")).drop("_block")
+    earlier = _answer(asked.mapInArrow(long, sent)).select("_block", F.col("known").alias("earlier"))
+    told = told.join(earlier, "_block", "left")
+    told = blocks.join(told, F.col("block") == F.col("_block"), "left").drop("_block")
     rest = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     out = told.mapInArrow(cut, f"{rest}, text string, removal struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")
     return out.select(*docs.columns, "removal")
