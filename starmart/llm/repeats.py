@@ -78,7 +78,8 @@ def _windows(body: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     for at in range(0, count, _AT_ONCE):
         short, windows[at:at + _AT_ONCE] = _names(body[at:at + _AT_ONCE + length - 1], (_SHORT, length))
         spokesmen[at:at + _AT_ONCE] = _lowest(short, length - _SHORT + 1)
-    return windows, spokesmen
+    # The smallest names are all small: spread them, so that ranges of names hold equal shares.
+    return windows, spokesmen * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _starts(*sorted_keys: np.ndarray) -> np.ndarray:

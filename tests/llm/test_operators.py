@@ -94,7 +94,9 @@ def test_linked_fingerprints_match_all_pairs(spark, monkeypatch, paired):
     assert {p: found.get(p, p) for p in prints} == label
 
 
-def test_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("block_bytes", [2 << 20, 100])
+def test_repeats_match_brute_force(docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block_bytes)
     found = by_id(repeats.remove_repeats(docs.where("doc_id is not null")))
     seen: set[bytes] = set()
     for i, text in enumerate(TEXTS):
