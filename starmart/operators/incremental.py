@@ -218,9 +218,11 @@ def late_loads(fact: DataFrame, days: int = 10) -> DataFrame:
     month, so every late fact makes a refresh restate an old month.  This
     measures that: facts, late facts, their share and the longest delay,
     one partial aggregate per task before the shuffle.  A fact without a
-    load time or creation date is counted but never late.
+    load time or creation date is counted but never late.  The load day is the UTC day,
+    whatever the session's time zone.
     """
-    delay = F.datediff(F.to_date("load_dttm"), F.col("order_created_date"))
+    loaded = F.date_from_unix_date(F.floor(F.unix_micros("load_dttm") / 86_400_000_000).cast("int"))
+    delay = F.datediff(loaded, F.col("order_created_date"))
     late = F.count_if(delay > F.lit(days))
     return fact.groupBy(F.date_format("order_created_date", "yyyy-MM").alias("report_period")).agg(
         F.count(F.lit(1)).alias("facts"),

@@ -98,8 +98,8 @@ def frequencies(lines: DataFrame, keys: list[str], value: str, name: str = "orde
 
 def top_value(freq: DataFrame, keys: list[str], value: str, count: str,
               out_value: str | None = None, out_count: str | None = None) -> DataFrame:
-    """Per group, one value with the greatest count; ties go to the smallest value (null first)."""
-    best = F.min(F.struct((-F.col(count)).alias("_neg"), F.col(value).alias("_v")))
+    """Per group, one value with the greatest count; ties go to the smallest value, and to null only if nothing else ties."""
+    best = F.min(F.struct((-F.col(count)).alias("_neg"), F.col(value).isNull().alias("_null"), F.col(value).alias("_v")))
     return freq.groupBy(*keys).agg(best.alias("_best")).select(
         *keys,
         F.col("_best._v").alias(out_value or value),

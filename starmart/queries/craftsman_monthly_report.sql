@@ -25,7 +25,7 @@ metrics AS (
 ),
 top_cat AS (
     SELECT craftsman_id, product_type AS top_product_category FROM (
-        SELECT *, row_number() OVER (PARTITION BY craftsman_id ORDER BY n DESC, product_type ASC NULLS FIRST) AS rn
+        SELECT *, row_number() OVER (PARTITION BY craftsman_id ORDER BY n DESC, product_type ASC NULLS LAST) AS rn
         FROM (SELECT craftsman_id, product_type, count(*) AS n FROM lines GROUP BY craftsman_id, product_type)
     ) WHERE rn = 1
 )
