@@ -46,8 +46,6 @@ class PrefixEncoder:
         self._split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self._end = model.get("end_of_word_suffix") or ""
         self._load(model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
-        #: The text of each id.
-        self.texts = {i: t for t, i in (model["vocab"] | added).items()}
         self._apart_kept = functools.lru_cache(PAIRS_KEPT)(self._apart)
 
     def _load(self, vocab: dict[str, int], merges: list[list[str]]) -> None:
@@ -118,20 +116,31 @@ class PrefixEncoder:
                     ids += self._encode_piece(piece)
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens of ``ids`` with spaces between them, as this kind of tokenizer decodes."""
-        return " ".join(map(self.texts.__getitem__, ids))
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as bytes; words of letters alone are normalised together."""
+        plain = [word for word in words if word.isalpha()]
+        text = " ".join(plain)
+        text = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        pieces = [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        found = dict(zip(plain, pieces, strict=True)) if len(pieces) == len(plain) else {}
+        ids = (self._encode_piece(found[word]) if word in found else self.encode(word) for word in words)
+        return [np.array(i, "<u4").tobytes() for i in ids]
 
 
 @functools.lru_cache(2)
-def _encoder(definition: str) -> PrefixEncoder:
-    return PrefixEncoder(definition)
+def _text_encoder(definition: str) -> tokens.TextEncoder:
+    return tokens.TextEncoder(PrefixEncoder(definition).encode_words)
 
 
 @functools.lru_cache(2)
-def _text_encoder(definition: str):
-    encode = _encoder(definition).encode
-    return tokens.joined_words(lambda word: np.array(encode(word), "<u4").tobytes())
+def _token_texts(definition: str) -> dict[int, str]:
+    config = json.loads(definition)
+    return {i: t for t, i in config["model"]["vocab"].items()} | {t["id"]: t["content"] for t in config["added_tokens"]}
+
+
+def decode(ids: bytes, texts: dict[int, str]) -> str:
+    """The tokens of ``ids`` with spaces between them, as a tokenizer without a decoder joins them."""
+    return " ".join(map(texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -139,8 +148,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = tokens.read_tokenizer(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            ids = [_text_encoder(definition)(text.as_py()) for text in batch["text"]]
+        for batch in bounded(batches, "text", tokens.LOOKED_UP):
+            ids = _text_encoder(definition)(batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -150,9 +159,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text that the ids of ``encoded`` (doc_id, ids) stand for."""
     definition = tokens.read_tokenizer(tokenizer_path)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "ids"):
-            texts = [_encoder(definition).decode(np.frombuffer(i.as_py(), "<u4").tolist()) for i in batch["ids"]]
+            texts = [decode(ids.as_py(), _token_texts(definition)) for ids in batch["ids"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(texts, pa.string())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids binary, decoded string")

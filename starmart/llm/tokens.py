@@ -2,20 +2,21 @@
 
 For a tokenizer that drops white space and case, the words between spaces are
 encoded independently of each other, and so is punctuation after a letter.  A
-worker keeps the ids of the words it has seen and joins them.  Workers outlive
-tasks, and so does what they keep.
+worker keeps the ids of the words it has seen and joins them; the words that are new
+to it are encoded together.  Workers outlive tasks, and so does what they keep.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words, and words without closing punctuation, that a worker remembers, and the longest word worth remembering.
-WORDS_KEPT, STEMS_KEPT, LONGEST_KEPT = 120_000, 220_000, 64
+#: Characters of words that a worker remembers before it starts anew, and bytes of text whose words are looked up together.
+CHARACTERS_KEPT, LOOKED_UP = 2_500_000, 1 << 20
 _CLOSING = "!#$%&*,.:;?"
 
 
@@ -38,27 +39,60 @@ def plain_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def joined_words(encode_word: Callable[[str], bytes]) -> Callable[[str | None], bytes]:
-    """A function from a text to the joined results of ``encode_word``; null is empty."""
-    kept_stem = functools.lru_cache(STEMS_KEPT)(encode_word)
+class TextEncoder:
+    """Ids of texts as little-endian unsigned 32-bit integers, from ``encode_words``, which does so for single words."""
 
-    @functools.lru_cache(WORDS_KEPT)
-    def kept(word: str) -> bytes:
-        stem = word.rstrip(_CLOSING)
-        closing = word[len(stem):] if stem[-1:].isalpha() else ""
-        word = word.removesuffix(closing)
-        return kept_stem(word.lower() if word.isascii() and "<" not in word else word) + (kept_stem(closing) if closing else b"")
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+        self._encode_words = encode_words
+        self._forget()
 
-    def encode(text: str | None) -> bytes:
-        words = (text or "").replace("\n", " ").split(" ")
-        return b"".join(map(kept if max(map(len, words)) <= LONGEST_KEPT else encode_word, words))
+    def _forget(self) -> None:
+        self._words: dict[str, bytes] = {}
+        self._stems = {"": b""}
+        self._held = 0
 
-    return encode
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        for word in words:
+            stem = word.rstrip(_CLOSING)
+            closing = word[len(stem):] if stem[-1:].isalpha() else ""
+            plain = word.removesuffix(closing)
+            parts[word] = plain.lower() if plain.isascii() and "<" not in plain else plain, closing
+        new = list({part for pair in parts.values() for part in pair} - self._stems.keys())
+        self._stems.update(zip(new, self._encode_words(new), strict=True))
+        self._words.update((word, self._stems[stem] + self._stems[closing]) for word, (stem, closing) in parts.items())
+        self._held += sum(map(len, words))
+
+    def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; null is empty."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if self._held > CHARACTERS_KEPT:
+            self._forget()
+        self._learn(set().union(*split) - self._words.keys())
+        return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(2)
-def text_encoder(definition: str) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids as little-endian unsigned 32-bit integers."""
+def text_encoder(definition: str) -> TextEncoder:
+    """An encoder that takes the ids of words from the tokenizers library.
+
+    Words of letters alone are encoded in one call, where tokens that end a word show
+    which ids belong to which.
+    """
     tokenizer = plain_tokenizer(definition)
-    return joined_words(lambda word: np.array(
-        tokenizer.encode(word, add_special_tokens=False).ids if word else [], "<u4").tobytes())
+    suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+    ids = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        plain = [word for word in words if word.isalpha()]
+        together = ids(" ".join(plain))
+        cuts = (4 * (np.flatnonzero(ends[together]) + 1)).tolist()
+        found = {}
+        if len(cuts) == len(plain):  # every word has at least one end, so each has exactly one
+            raw = together.tobytes()
+            found = {word: raw[start:end] for word, start, end in zip(plain, [0, *cuts], cuts, strict=False)}
+        return [found[word] if word in found else ids(word).tobytes() for word in words]
+
+    return TextEncoder(encode_words)

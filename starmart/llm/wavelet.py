@@ -155,9 +155,9 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
                                    pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("tokens", pa.int64()),
                                               ("shard", pa.binary())]))
 
-        for batch in bounded(batches, "text"):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                held.append(encode(text.as_py()) + end)
+        for batch in bounded(batches, "text", tokens.LOOKED_UP):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+                held.append(ids + end)
                 size += len(held[-1]) // 4
                 doc_ids.append(doc_id)
                 ends.append(size)
