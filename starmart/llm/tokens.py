@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import functools
 import json
+import operator
 from collections.abc import Callable, Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of words that a worker remembers before it starts anew, and bytes of text whose words are looked up together.
-CHARACTERS_KEPT, LOOKED_UP = 2_500_000, 1 << 20
+CHARACTERS_KEPT, LOOKED_UP = 5_000_000, 1 << 20
 _CLOSING = "!#$%&*,.:;?"
 
 
@@ -52,15 +53,20 @@ class TextEncoder:
         self._held = 0
 
     def _learn(self, words: set[str]) -> None:
-        parts = {}
-        for word in words:
+        letters = [word for word in words if word.isascii() and word.isalpha()]
+        stems, closings = [word.lower() for word in letters], []
+        rest = list(words.difference(letters))
+        for word in rest:
             stem = word.rstrip(_CLOSING)
-            closing = word[len(stem):] if stem[-1:].isalpha() else ""
-            plain = word.removesuffix(closing)
-            parts[word] = plain.lower() if plain.isascii() and "<" not in plain else plain, closing
-        new = list({part for pair in parts.values() for part in pair} - self._stems.keys())
+            if not stem[-1:].isalpha():
+                stem = word
+            closings.append(word[len(stem):])
+            stems.append(stem.lower() if stem.isascii() and "<" not in stem else stem)
+        new = list(set(stems).union(closings).difference(self._stems))
         self._stems.update(zip(new, self._encode_words(new), strict=True))
-        self._words.update((word, self._stems[stem] + self._stems[closing]) for word, (stem, closing) in parts.items())
+        ids = list(map(self._stems.__getitem__, stems))
+        self._words.update(zip(letters, ids, strict=False))
+        self._words.update(zip(rest, map(operator.add, ids[len(letters):], map(self._stems.__getitem__, closings)), strict=True))
         self._held += sum(map(len, words))
 
     def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -68,7 +74,7 @@ class TextEncoder:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if self._held > CHARACTERS_KEPT:
             self._forget()
-        self._learn(set().union(*split) - self._words.keys())
+        self._learn(set().union(*split).difference(self._words))
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
