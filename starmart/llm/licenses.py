@@ -9,6 +9,9 @@ otherwise it is unknown.  Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
@@ -30,13 +33,18 @@ TEMPLATES = {
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "unknown": ["All rights reserved", "You need a license to drive a car", "The licence was granted by the city last year",
+    "proprietary": ["All rights reserved"],
+    "unknown": ["All seats were reserved and nobody had rights to them", "She reserved a room, and equal rights matter to all of them",
+                "You need a license to drive a car", "The licence was granted by the city last year",
                 "He asked for permission to leave", "Copyright law is hard to read", "The general public was free to use the software",
                 "The work is under way and the version is new", "She released the record under another name"],
 }
 UNKNOWN = "unknown"
-#: A word that every notice has; other paragraphs can't match a template.
+#: Parts of words by which a paragraph speaks of licences, even if it matches no template.
 _MENTIONS = r"(?i)licen[sc]|permission|redistribut"
+#: Words of the templates that many other texts have too.
+_ORDINARY = {"and", "by", "can", "charge", "creative", "form", "free", "general", "international", "person", "program", "project",
+             "public", "software", "source", "the", "this", "under", "version", "with", "work", "you"}
 _WORDS = r"[^\p{L}\p{N}]+"
 
 
@@ -44,6 +52,18 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), _WORDS)), "")
 
 
+def _telling(least_match: float) -> str:
+    """A pattern found in each text that speaks of licences or has ``least_match`` of the words of a notice's template.
+
+    Of each template it holds one word more than a match may lack, the longest that aren't ordinary.
+    """
+    telling = set()
+    for template in (t for family, templates in TEMPLATES.items() if family != UNKNOWN for t in templates):
+        words = sorted(set(re.findall(r"[^\W_]+", template.lower())), key=lambda w: (w in _ORDINARY, -len(w), w))
+        telling.update(words[:len(words) - math.ceil(least_match * len(words) - 1e-9) + 1])
+    return rf"{_MENTIONS}|(?<![a-z0-9])(?:{'|'.join(sorted(telling))})(?![a-z0-9])"
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     rows = [F.struct(F.lit(i).cast("double").alias("label"), F.lit(t).alias("paragraph"))
             for i, family in enumerate(TEMPLATES.values()) for t in family]
@@ -73,7 +93,7 @@ def find_licenses(docs: DataFrame, least_probability: float = 0.5, least_match:
     and empty texts have no paragraphs; repeated rows are each scanned.
     """
     spark = docs.sparkSession
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph")).where(F.col("paragraph").rlike(_MENTIONS))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph")).where(F.col("paragraph").rlike(_telling(least_match)))
     found = train(spark).transform(lines)
     families = F.array(*[F.lit(f) for f in TEMPLATES])
     words = _words(F.col("paragraph"))
@@ -81,8 +101,9 @@ def find_licenses(docs: DataFrame, least_probability: float = 0.5, least_match:
     for i, (family, templates) in enumerate(TEMPLATES.items()):
         if family != UNKNOWN:
             shares = [F.size(F.array_intersect(_words(F.lit(t)), words)) / F.size(_words(F.lit(t))) for t in templates]
-            best = F.when(F.col("prediction") == i, F.greatest(*shares)).otherwise(best)
+            best = F.when(F.col("prediction") == i, F.array_max(F.array(*shares))).otherwise(best)
     scored = found.select("doc_id", F.col("number").alias("paragraph"), families[F.col("prediction").cast("int")].alias("family"),
-                          F.array_max(vector_to_array("probability")).alias("probability"), best.alias("match"))
+                          F.array_max(vector_to_array("probability")).alias("probability"), best.alias("match"),
+                          F.col("paragraph").rlike(_MENTIONS).alias("mentions"))
     sure = (F.col("probability") >= least_probability) & (F.col("match") >= least_match)
-    return scored.withColumn("family", F.when(sure, F.col("family")).otherwise(UNKNOWN))
+    return scored.where(sure | F.col("mentions")).withColumn("family", F.when(sure, F.col("family")).otherwise(UNKNOWN)).drop("mentions")

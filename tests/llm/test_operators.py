@@ -156,3 +156,9 @@ def test_license_families_and_unknown(spark):
     texts = ["words\nLicensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He got a driving licence", None, ""]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: (r.paragraph, r.family) for r in found.collect()} == {0: (1, "apache"), 1: (0, "mit"), 2: (0, "unknown")}
+
+
+def test_reserved_rights_are_a_notice(spark):
+    texts = ["words\nAll rights reserved.", "They reserved a table.", "Under CC BY 4.0"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.paragraph, r.family) for r in found.collect()} == {0: (1, "proprietary"), 2: (0, "cc-by")}
