@@ -2,9 +2,10 @@
 
 A multinomial logistic regression over single words and word pairs, trained on common
 wordings of licence notices and on ordinary sentences about licences, names the
-family of a paragraph.  A paragraph counts as a notice only if the regression is sure
-enough and the paragraph also has most words of one of the family's templates;
-otherwise it is unknown.  Everything runs as DataFrame operations.
+family of a paragraph.  A paragraph is a line, or the fewest neighbouring lines that
+together have most words of a template, since notices are often wrapped.  It counts as
+a notice only if the regression is sure enough and it also has most words of one of the
+family's templates; otherwise it is unknown.  Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -39,13 +40,15 @@ TEMPLATES = {
                 "He asked for permission to leave", "Copyright law is hard to read", "The general public was free to use the software",
                 "The work is under way and the version is new", "She released the record under another name"],
 }
-UNKNOWN = "unknown"
+PROPRIETARY, UNKNOWN = "proprietary", "unknown"
 #: Parts of words by which a paragraph speaks of licences, even if it matches no template.
 _MENTIONS = r"(?i)licen[sc]|permission|redistribut"
 #: Words of the templates that many other texts have too.
 _ORDINARY = {"and", "by", "can", "charge", "creative", "form", "free", "general", "international", "person", "program", "project",
              "public", "software", "source", "the", "this", "under", "version", "with", "work", "you"}
 _WORDS = r"[^\p{L}\p{N}]+"
+#: Lines that a wrapped notice may take until it has enough words of its template.
+WRAPPED = 8
 
 
 def _words(text: Column) -> Column:
@@ -84,17 +87,56 @@ def train(spark: SparkSession) -> PipelineModel:
     ]).fit(rows)
 
 
+def _paragraphs(docs: DataFrame, least_match: float) -> DataFrame:
+    """doc_id, number (of the first line) and paragraph, for each text in ``docs`` that may be a notice or speaks of licences."""
+    telling = _telling(least_match)
+    lines = docs.where(F.col("text").rlike(telling)).select("doc_id", F.split("text", "\n").alias("lines"))
+    lines = lines.withColumn("told", F.transform("lines", lambda x: x.rlike(telling)))
+
+    def around(at: Column) -> Column:
+        first = F.greatest(at - (WRAPPED - 1), F.lit(0))
+        part = lambda c: F.slice(c, first + 1, at - first + WRAPPED)
+        return F.struct(first.alias("first"), (at - first).alias("at"), part("lines").alias("near"), part("told").alias("told"))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("told", i))
+    near = lines.select("doc_id", F.inline(F.transform(places, around))).withColumn("words", F.transform("near", _words))
+
+    def has(template: Column, start: Column, count: Column) -> Column:
+        shared = F.array_intersect(template, F.flatten(F.slice("words", start + 1, count)))
+        return F.size(shared) >= least_match * F.size(template) - 1e-9
+
+    def fewest(templates: Column, run: Column) -> Column:
+        start, count = run["start"], run["count"]
+        return (F.exists(templates, lambda t: has(t, start, count))
+                & ~F.exists(templates, lambda t: has(t, start, count - 1) | has(t, start + 1, count - 1))
+                & F.forall(F.slice("words", start + 1, count), lambda w: F.size(w) > 0))
+
+    starts = lambda count: F.filter(F.sequence(F.col("at") - count + 1, F.col("at")), lambda s: (s >= 0) & (s + count <= F.size("near")))
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(WRAPPED)), lambda count: F.transform(
+        starts(count), lambda s: F.struct(s.alias("start"), count.alias("count")))))
+    # Reserved rights often stand beside a licence, so neither hides the other.
+    kinds = {"reserved": [PROPRIETARY], "licensed": [f for f in TEMPLATES if f not in (PROPRIETARY, UNKNOWN)]}
+    templates = {k: F.array(*[_words(F.lit(t)) for f in families for t in TEMPLATES[f]]) for k, families in kinds.items()}
+    near = near.withColumns({k: F.filter(ts, lambda t: has(t, F.lit(0), F.size("near"))) for k, ts in templates.items()})
+    matching = lambda kind: F.when(F.size(kind) > 0, F.filter(runs, lambda r: fewest(F.col(kind), r))).otherwise(F.slice(runs, 1, 0))
+    found = near.withColumn("runs", F.array_union(*map(matching, kinds)))
+    # Each run is taken at the first telling line in it; a line in no run stands alone.
+    first = F.filter("runs", lambda r: ~F.exists(F.slice("told", r["start"] + 1, F.col("at") - r["start"]), lambda told: told))
+    alone = F.array(F.struct(F.col("at").alias("start"), F.lit(1).alias("count")))
+    return found.select("doc_id", "first", "near", F.inline(F.when(F.size("runs") > 0, first).otherwise(alone))).select(
+        "doc_id", (F.col("first") + F.col("start")).alias("number"), F.array_join(F.slice("near", F.col("start") + 1, F.col("count")), "\n").alias("paragraph"))
+
+
 def find_licenses(docs: DataFrame, least_probability: float = 0.5, least_match: float = 0.8) -> DataFrame:
-    """The paragraphs (lines) of ``docs`` (doc_id, text) that speak of licences, with their family.
+    """The paragraphs of ``docs`` (doc_id, text) that speak of licences, with their family.
 
-    One row per paragraph: doc_id, paragraph (its number from 0), family, probability
-    and match (the share of a template's words that it has, for the best template of
-    the family).  The family is unknown where probability or match are too small.  Null
-    and empty texts have no paragraphs; repeated rows are each scanned.
+    One row per paragraph: doc_id, paragraph (the number of its first line, from 0),
+    family, probability and match (the share of a template's words that it has, for the
+    best template of the family).  The family is unknown where probability or match are
+    too small.  Comment marks don't matter, and no paragraph goes over an empty line.
+    Null and empty texts have no paragraphs; repeated rows are each scanned.
     """
-    spark = docs.sparkSession
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "paragraph")).where(F.col("paragraph").rlike(_telling(least_match)))
-    found = train(spark).transform(lines)
+    found = train(docs.sparkSession).transform(_paragraphs(docs, least_match))
     families = F.array(*[F.lit(f) for f in TEMPLATES])
     words = _words(F.col("paragraph"))
     best = F.lit(0.0)

@@ -162,3 +162,16 @@ def test_reserved_rights_are_a_notice(spark):
     texts = ["words\nAll rights reserved.", "They reserved a table.", "Under CC BY 4.0"]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: (r.paragraph, r.family) for r in found.collect()} == {0: (1, "proprietary"), 2: (0, "cc-by")}
+
+
+def test_wrapped_notices_are_found_once(spark):
+    gpl = ("/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as\n"
+           " * published by the Free Software Foundation. */")
+    bsd = ("# Copyright the authors.\n#\n# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are\n# met:")
+    mpl = "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0."
+    mit = "Permission is hereby granted, free of\ncharge, to any person\nobtaining a copy\nof this software"
+    texts = [gpl, bsd, mpl, mit, "Licensed under the MIT License\nLicensed under the BSD License", "Licensed under the\n\nMIT"]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("family != 'unknown'")
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found.collect()) == [
+        (0, 0, "gpl"), (1, 2, "bsd"), (2, 0, "mpl"), (3, 0, "mit"), (4, 0, "mit"), (4, 1, "bsd")]
