@@ -42,7 +42,11 @@ def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 class Centroids:
-    """Cluster centres with a graph that links each to its closest ones."""
+    """Cluster centres with a connected graph that links each to its closest ones.
+
+    Searches start from centres spread over all of them, since the links of a tight
+    group of more centres than ``links`` hardly lead out of it.
+    """
 
     def __init__(self, sample: np.ndarray, wanted: int, links: int = 16):
         rng = np.random.default_rng(7)
@@ -55,9 +59,35 @@ class Centroids:
             sizes = np.bincount(owner, minlength=count)
             centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
         self.centres = centres
-        self.graph = _distances(centres, centres).argsort(1)[:, 1:links + 1]
+        apart = _distances(centres, centres)
+        self.links, self.graph = links, self._link(apart, links)
+        self.starts, away = [0], apart[0]
+        while len(self.starts) < min(links, count):
+            self.starts.append(int(away.argmax()))
+            away = np.minimum(away, apart[self.starts[-1]])
         self.ratio = self._set_ratio(sample, wanted)
 
+    @staticmethod
+    def _link(apart: np.ndarray, links: int) -> list[list[int]]:
+        """The closest centres of each, links in both directions, and the shortest link between parts that have none."""
+        graph = [set(near) for near in apart.argsort(1)[:, 1:links + 1].tolist()]
+        for i, near in enumerate(list(map(list, graph))):
+            for j in near:
+                graph[j].add(i)
+        while True:
+            reached, queue = {0}, [0]
+            while queue:
+                new = graph[queue.pop()] - reached
+                reached |= new
+                queue.extend(new)
+            inside, outside = sorted(reached), sorted(set(range(len(graph))) - reached)
+            if not outside:
+                return [sorted(near) for near in graph]
+            between = apart[np.ix_(inside, outside)]
+            i, j = np.unravel_index(between.argmin(), between.shape)
+            graph[inside[i]].add(outside[j])
+            graph[outside[j]].add(inside[i])
+
     def _set_ratio(self, sample: np.ndarray, wanted: int) -> float:
         queries = sample[:: max(1, len(sample) // 300)].copy()
         queries[:, -1] = 0
@@ -70,14 +100,15 @@ class Centroids:
     def search(self, query: np.ndarray) -> list[int]:
         """Centroids within the ratio of the closest one, found by walking the graph from near to far."""
         away = lambda i: float(np.linalg.norm(self.centres[i] - query))
-        seen, closest = {0}, away(0)
-        queue, found = [(closest, 0)], []
+        queue, found = [(away(i), i) for i in self.starts], []
+        heapq.heapify(queue)
+        seen, closest = set(self.starts), queue[0][0]
         while queue:
             distance, at = heapq.heappop(queue)
-            if distance > self.ratio * closest * 1.05 and len(found) >= len(self.graph[0]):
+            if distance > self.ratio * closest * 1.05 and len(found) >= self.links:
                 break
             found.append((distance, at))
-            for i in self.graph[at].tolist():
+            for i in self.graph[at]:
                 if i not in seen:
                     seen.add(i)
                     heapq.heappush(queue, (d := away(i), i))

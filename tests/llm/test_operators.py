@@ -152,6 +152,16 @@ def test_neighbours_match_brute_force(spark):
         assert group.vec_id.tolist() == want
 
 
+@pytest.mark.parametrize("third", range(3))
+def test_searches_leave_and_enter_a_tight_group(third):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(21_000, 8))
+    vectors[third * 7000:(third + 1) * 7000] = 3 + rng.normal(size=(7000, 8)) / 100
+    centroids = neighbours.Centroids(neighbours._lift(vectors, np.linalg.norm(vectors, axis=1).max()), 10)
+    for query in np.hstack([vectors[::50], np.zeros((420, 1))]):
+        assert np.linalg.norm(centroids.centres - query, axis=1).argmin() in centroids.search(query)
+
+
 def test_license_families_and_unknown(spark):
     texts = ["words\nLicensed under the Apache License, Version 2.0.", "Released under the MIT License.", "He got a driving licence", None, ""]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
