@@ -23,9 +23,9 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that are good enough and not toxic."""
     judged = judge(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _without(docs, judged.where("not keep"))
+    return _without(docs, judged.where("not keep or toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
