@@ -2,7 +2,7 @@
 
 Vectors are clustered around centroids fitted on a bounded sample.  A vector near a
 border is replicated to the lists of all centroids that are nearly as close as its
-own, and long lists are split, so tasks get even shares.  A query finds its closest
+own, and long lists and their queries are split, so tasks get even shares.  A query finds its closest
 centroids over a graph of centroids held in memory, and reads the lists of those
 within a ratio of the closest distance.  That ratio is set on the sample, so that
 nearly all true neighbours lie in the lists read.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.staging import staged
 
-#: Vectors that centroids are fitted on, sample vectors for each centroid, and vectors in a part of a list.
+#: Vectors that centroids are fitted on, sample vectors for each centroid, and vectors or queries in a part of a list.
 SAMPLE, PER_CENTROID, PART = 20_000, 250, 5_000
 #: A vector joins every list whose centroid is at most so many times as far as its closest one, up to COPIES lists.
 BORDER, COPIES = 1.02, 3
@@ -122,6 +122,16 @@ class Centroids:
             yield near[row[near] <= BORDER * row[near[0]] + 1e-12]
 
 
+def _dealt(posted: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of each list in parts of about PART rows at most, copied so that every two parts of a list meet once."""
+    parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias(name))
+    sizes = F.broadcast(parts(posted, "parts").join(parts(asked, "query_parts"), "list"))
+    dealt = lambda key, count: F.pmod(F.xxhash64(key), count).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    return (posted.join(sizes, "list").select("list", "key", "embedding", dealt("key", "parts").alias("part"), each("query_parts").alias("query_part")),
+            asked.join(sizes, "list").select("list", "query_id", "embedding", dealt("query_id", "query_parts").alias("query_part"), each("parts").alias("part")))
+
+
 def nearest(vectors: DataFrame, is_query: str, wanted: int = 20) -> DataFrame:
     """The ``wanted`` nearest other rows for each row of ``vectors`` (vec_id, embedding) where SQL ``is_query`` holds.
 
@@ -164,12 +174,8 @@ def nearest(vectors: DataFrame, is_query: str, wanted: int = 20) -> DataFrame:
                                    "embedding": batch["embedding"].take(rows)})
 
     posted = staged(distinct.select("key", "embedding").mapInArrow(post, "list int, key long, embedding array<double>"), "postings")
-    sizes = posted.groupBy("list").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    split = posted.join(F.broadcast(sizes), "list").select(
-        "list", "key", "embedding", F.pmod(F.xxhash64("key"), "parts").cast("int").alias("part"))
-    asked = usable.where("asks").select("vec_id", "embedding").mapInArrow(ask, "list int, query_id long, embedding array<double>")
-    asked = asked.join(F.broadcast(sizes), "list").select(
-        "list", "query_id", "embedding", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    asked = staged(usable.where("asks").select("vec_id", "embedding").mapInArrow(ask, "list int, query_id long, embedding array<double>"), "questions")
+    split, asked = _dealt(posted, asked)
 
     def compare(queries: pd.DataFrame, postings: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -184,7 +190,8 @@ def nearest(vectors: DataFrame, is_query: str, wanted: int = 20) -> DataFrame:
                     found.append(pd.DataFrame({"query_id": query, "key": keys[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": pd.Series(dtype="int64"), "key": pd.Series(dtype="int64")})
 
-    pairs = asked.groupBy("list", "part").cogroup(split.groupBy("list", "part")).applyInPandas(compare, "query_id long, key long").distinct()
+    group = ["list", "part", "query_part"]
+    pairs = asked.groupBy(*group).cogroup(split.groupBy(*group)).applyInPandas(compare, "query_id long, key long").distinct()
     own = usable.where("asks").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"))
     product = F.aggregate(F.zip_with("asked", "embedding", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     scored = pairs.join(own, "query_id").join(distinct, "key").select("query_id", F.explode("ids").alias("vec_id"), product.alias("score"))

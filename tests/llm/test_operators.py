@@ -160,6 +160,16 @@ def test_insults_are_toxic_whatever_the_quality(spark):
     assert all(found[i].keep and found[i].toxic == (i % 4 == 0) for i in range(100, 200))
 
 
+def test_queries_of_a_list_are_split_and_meet_all_its_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 100)
+    rows = lambda count, key: spark.range(count).selectExpr("0 list", f"id {key}", "array(1.0D) embedding")
+    posted, asked = neighbours._dealt(rows(250, "key"), rows(1000, "query_id"))
+    group = ["list", "part", "query_part"]
+    assert asked.groupBy(*group).count().agg({"count": "max"}).first()[0] < 200
+    pairs = asked.drop("embedding").join(posted.drop("embedding"), group).select("query_id", "key")
+    assert pairs.count() == pairs.distinct().count() == 250_000
+
+
 @pytest.mark.parametrize("third", range(3))
 def test_searches_leave_and_enter_a_tight_group(third):
     rng = np.random.default_rng(5)
