@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, fingerprints, licenses, neighbours, packing, quality, repeats, sharding, simhash, wavelet
+from starmart.llm import bpe, bytebpe, fingerprints, licenses, neighbours, packing, quality, repeats, sharding, simhash, wavelet
 from starmart.sources.tables import table_path
 
 
@@ -78,3 +78,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents."""
     return licenses.find_licenses(documents(spark, folder))
+
+
+def encode_document_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and checksums of the byte-level ids and of the decoded bytes of every document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return bytebpe.decode_ids(bytebpe.encode_texts(documents(spark, folder), ranks), ranks).select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
