@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -222,7 +223,12 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(tokens, pa.binary())
         for batch in bounded(batches, "ids"):
-            texts = [b"".join(table.take(pa.array(np.frombuffer(ids.as_buffer(), "<u4"))).to_pylist()) for ids in batch["ids"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(texts, pa.binary())})
+            ids = batch["ids"]
+            lengths = pc.binary_length(ids).to_numpy() // 4
+            pieces = table.take(pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<u4")))
+            # Neighbouring pieces lie next to each other in memory: a text is all that lies between two of their borders.
+            borders = np.frombuffer(pieces.buffers()[1], "<i4")[np.concatenate([[0], np.cumsum(lengths)])]
+            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(borders.tobytes()), pieces.buffers()[2]])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": texts})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")

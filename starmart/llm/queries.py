@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, bytebpe, fingerprints, licenses, neighbours, packing, quality, repeats, sharding, simhash, wavelet
+from starmart.llm import (
+    bpe,
+    bytebpe,
+    fingerprints,
+    licenses,
+    neighbours,
+    packing,
+    phrases,
+    quality,
+    ranked,
+    repeats,
+    sharding,
+    simhash,
+    wavelet,
+)
 from starmart.sources.tables import table_path
 
 
@@ -86,3 +100,13 @@ def encode_document_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return bytebpe.decode_ids(bytebpe.encode_texts(documents(spark, folder), ranks), ranks).select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best."""
+    return ranked.search_documents(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return phrases.find_phrases(documents(spark, folder))
