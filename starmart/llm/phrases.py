@@ -9,21 +9,26 @@ filters of ``FILTER_BITS`` and tries of at most ``TRIE_PHRASES`` phrases, one af
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import bounded
 from starmart.llm.staging import staged
 
-FILTER_BITS, TRIE_PHRASES = 27, 1 << 21
+FILTER_BITS, TRIE_PHRASES = 26, 1 << 18
+#: Bits of a digit; three digits must hold the number of any word of a trie.
+DIGIT_BITS = 8
+_DIGIT = (1 << DIGIT_BITS) - 1
 #: Bytes of text whose words are handled together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 _ENDS = bytes(46 if chr(i) in ",;:!?\n\v\f\r" else i for i in range(256)).lower()
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,14 +67,14 @@ def _over_words(docs: DataFrame, emit: Callable[[Words], pa.RecordBatch | None],
     return docs.mapInArrow(run, schema)
 
 
-def _filter(hashes: DataFrame) -> np.ndarray:
+def _filter(hashes: DataFrame) -> Broadcast:
     """A bit for each upper part of a hash; the rows that reach the driver are bounded by ``FILTER_BITS``."""
     part = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     longs = hashes.groupBy(F.shiftright(part, 6).cast("int").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
     held = np.zeros(1 << FILTER_BITS - 6, np.uint64)
     held[longs["at"].to_numpy()] = longs["bits"].to_numpy().view(np.uint64)
-    return held
+    return hashes.sparkSession.sparkContext.broadcast(held)
 
 
 def _passes(held: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -94,84 +99,94 @@ def _phrase_hashes(words: Words, frequent: np.ndarray) -> list[tuple[np.ndarray,
 
 
 class PhraseTrie:
-    """A double-array trie over words.
+    """A double-array trie over languages and words.
 
-    The child of a state by a symbol is at ``base[state] + symbol`` if ``check`` names the
-    state there.  The first symbol of a phrase is its language.
+    Each is a number written with three digits, and each digit leads one state further: to
+    ``base[state] + digit``, if ``check`` names the state there.
     """
 
-    def __init__(self, phrases: list[tuple[bytes, ...]]):
-        symbols = sorted(set().union(*phrases)) if phrases else []
-        self.symbols = pa.array(symbols, pa.binary())
-        number = {symbol: i for i, symbol in enumerate(symbols)}
-        children: dict[tuple[bytes, ...], list[int]] = {}
-        seen = set()
-        for phrase in phrases:
-            for end in range(1, len(phrase) + 1):
-                if phrase[:end] not in seen:
-                    seen.add(phrase[:end])
-                    children.setdefault(phrase[:end - 1], []).append(number[phrase[end - 1]])
-        size = 2 * len(seen) + len(symbols) + 2
-        self.base, self.check = np.zeros(size, np.int64), np.full(size, -1, np.int64)
-        state = {(): 0}
-        taken = np.zeros(size, bool)
+    def __init__(self, langs: pa.Array, phrases: pa.Array):
+        words = pc.split_pattern(phrases, " ")
+        lengths = pc.list_value_length(words).to_numpy()
+        coded = pa.concat_arrays([langs, words.flatten()]).cast(pa.binary()).dictionary_encode()
+        self.symbols, codes = coded.dictionary, coded.indices.to_numpy()
+        path = np.full((len(langs), 4), -1, np.int64)
+        path[:, 0] = codes[:len(langs)]
+        row = np.repeat(np.arange(len(langs)), lengths)
+        path[row, 1 + np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = codes[len(langs):]
+
+        # Numbers of nodes: of each phrase's last one, and of each node's parent with the digit between them.
+        node, parents, digits, count = np.zeros(len(langs), np.int64), [], [], 1
+        for column, shift in itertools.product(range(4), (2 * DIGIT_BITS, DIGIT_BITS, 0)):
+            rows = path[:, column] >= 0
+            edges, place = np.unique(node[rows] << DIGIT_BITS | path[rows, column] >> shift & _DIGIT, return_inverse=True)
+            parents.append(edges >> DIGIT_BITS)
+            digits.append(edges & _DIGIT)
+            node[rows] = count + place
+            count += len(edges)
+        parent, digit = np.concatenate(parents), np.concatenate(digits)
+        firsts = np.flatnonzero(np.diff(parent, prepend=-1))
+        base = self._lay_out(digit, firsts, np.diff(np.append(firsts, len(parent))))
+        state = np.append(0, np.repeat(base, np.diff(np.append(firsts, len(parent)))) + digit)
+        size = int(state.max()) + 1 + (1 << DIGIT_BITS)
+        self.base, self.check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
+        self.base[state[parent[firsts]]] = base
+        self.check[state[1:]] = state[parent]
+        self.states = state[node]
+
+    @staticmethod
+    def _lay_out(digit: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A base for each group of siblings, so that no two nodes meet: large groups one after another, others between them."""
+        base = np.zeros(len(firsts), np.int64)
+        large = np.flatnonzero(sizes > 16)
+        base[large] = 1 + (np.arange(len(large)) << DIGIT_BITS)
+        room = (len(large) << DIGIT_BITS) + 4 * len(digit) + 2
+        taken = np.zeros(room + (1 << DIGIT_BITS), bool)
         taken[0] = True
-        free = 1
-        for parent in sorted(children, key=len):
-            below = np.array(sorted(children[parent]))
-            start = free
-            while True:  # the first base from which all children fall on free places
-                options = np.flatnonzero(~taken[start:start + 4096]) + start - below[0]
-                if len(options):
-                    fits = ~taken[np.minimum(options[:, None] + below[:64], size - 1)].any(axis=1)
-                    options = [o for o in options[fits][:64] if o + below[-1] < size and not taken[o + below].any()]
-                    if options:
-                        break
-                start += 4096
-                if start >= size:
-                    extra = size + int(below[-1]) + 4096
-                    taken = np.append(taken, np.zeros(extra, bool))
-                    self.base = np.append(self.base, np.zeros(extra, np.int64))
-                    self.check = np.append(self.check, np.full(extra, -1, np.int64))
-                    size += extra
-            base = int(options[0])
-            self.base[state[parent]] = base
-            self.check[base + below] = state[parent]
-            taken[base + below] = True
-            for symbol in below.tolist():
-                state[(*parent, symbols[symbol])] = base + symbol
-            if taken[free:free + 4096].all():
-                free += 4096
-        self.states = np.array([state[phrase] for phrase in phrases], np.int64)
-
-    def child(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The child of each state by its symbol; -1 if there is none."""
-        at = self.base[states] + symbols
-        inside = (symbols >= 0) & (at >= 0) & (at < len(self.check))
-        at = np.where(inside, at, 0)
-        return np.where(inside & (self.check[at] == states), at, -1)
+        group = np.repeat(np.arange(len(firsts)), sizes)
+        taken[(base[group] + digit)[sizes[group] > 16]] = True
+        open_groups, draw = sizes <= 16, np.random.default_rng(0)
+        while open_groups.any():
+            base[open_groups] = draw.integers(1, room, int(open_groups.sum()))
+            members = np.flatnonzero(open_groups[group])
+            places = base[group[members]] + digit[members]
+            owner = np.zeros(len(taken), np.int32)
+            owner[places] = group[members]
+            refused = np.zeros(len(firsts), bool)
+            refused[group[members][taken[places] | (owner[places] != group[members])]] = True
+            taken[places[~refused[group[members]]]] = True
+            open_groups &= refused
+        return base
 
     def count(self, words: Words, counts: np.ndarray) -> None:
-        """Add the times that each state is reached from all places of ``words``."""
-        symbols = pc.fill_null(pc.index_in(words.distinct, self.symbols), -1).to_numpy().astype(np.int64)
+        """Add how often each state is reached at the end of a word, from all places of ``words`` together."""
+        symbols = pc.fill_null(pc.index_in(words.distinct, self.symbols), -1).to_numpy()
         symbols = np.where(words.is_word(), symbols, -1)[words.places]
         lang = pc.index_in(pa.scalar(words.lang.encode(), pa.binary()), self.symbols).as_py()
-        root = self.child(np.zeros(1, np.int64), np.array([-1 if lang is None else lang]))[0]
-        starts, states = np.arange(len(symbols) if root >= 0 else 0), np.full(len(symbols) if root >= 0 else 0, root)
+        starts = np.arange(0 if lang is None else len(symbols))
+        starts, states = self._down(starts, np.zeros(len(starts), np.int32), np.full(len(starts), lang or 0))
         for depth in range(3):
             inside = starts + depth < len(symbols)
             starts, states = starts[inside], states[inside]
-            states = self.child(states, symbols[starts + depth])
-            starts, states = starts[states >= 0], states[states >= 0]
+            starts, states = self._down(starts, states, symbols[starts + depth])
             counts += np.bincount(states, minlength=len(counts))
 
+    def _down(self, starts: np.ndarray, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts whose state has a way down by its symbol, and the states there."""
+        known = symbols >= 0
+        starts, states, symbols = starts[known], states[known], symbols[known]
+        for shift in (2 * DIGIT_BITS, DIGIT_BITS, 0):
+            below = self.base[states] + (symbols >> shift & _DIGIT)
+            there = self.check[below] == states
+            starts, states, symbols = starts[there], below[there], symbols[there]
+        return starts, states
+
 
 def _count_phrases(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """How often each candidate (lang, phrase) of a bounded number occurs: lang, phrase, a."""
     table = candidates.select("lang", "phrase").toArrow()
-    langs, phrases = table["lang"].to_pylist(), table["phrase"].to_pylist()
-    trie = PhraseTrie([(lang.encode(), *phrase.encode().split(b" ")) for lang, phrase in zip(langs, phrases, strict=True)])
-    sent = docs.sparkSession.sparkContext.broadcast((trie, pa.array(langs, pa.string()), pa.array(phrases, pa.string())))
+    langs, phrases = (pa.concat_arrays([pa.array([], pa.string()), *(chunk.cast(pa.string()) for chunk in table[name].chunks)]) for name in ("lang", "phrase"))
+    sent = docs.sparkSession.sparkContext.broadcast((PhraseTrie(langs, phrases), langs, phrases))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, langs, phrases = sent.value
@@ -217,7 +232,7 @@ def find_phrases(docs: DataFrame, least: int = 10, listed: int = 2000, absorbed:
     words_held = _filter(frequent.select("lang", "phrase").mapInArrow(hash_words, "hash long"))
 
     def hash_phrases(words: Words) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate([mixed for _, mixed in _phrase_hashes(words, words_held)]), return_counts=True)
+        hashes, counts = np.unique(np.concatenate([mixed for _, mixed in _phrase_hashes(words, words_held.value)]), return_counts=True)
         return pa.record_batch({"hash": hashes.view(np.int64), "a": counts})
 
     hot = staged(_over_words(docs, hash_phrases, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a"))
@@ -226,8 +241,8 @@ def find_phrases(docs: DataFrame, least: int = 10, listed: int = 2000, absorbed:
 
     def spell_phrases(words: Words) -> pa.RecordBatch:
         texts, hashes = [], []
-        for length, (starts, mixed) in enumerate(_phrase_hashes(words, words_held), 2):
-            kept = _passes(phrases_held, mixed)
+        for length, (starts, mixed) in enumerate(_phrase_hashes(words, words_held.value), 2):
+            kept = _passes(phrases_held.value, mixed)
             spelled = pc.binary_join_element_wise(
                 *[words.distinct.take(pa.array(words.places[starts[kept] + i])) for i in range(length)], b" ").dictionary_encode()
             first = np.zeros(len(spelled.dictionary), np.int64)
