@@ -19,10 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import all_present, greatest_of
+from starmart.functions.columns import all_present, any_null, greatest_of
 from starmart.operators.report import join_on
 from starmart.operators.star import LOAD_TIMES, order_lines
-from starmart.operators.upsert import assign_ids, max_id
+from starmart.operators.upsert import assign_ids, assign_ids_counted, max_id
 from starmart.schemas import MART_COLUMNS, REPORT_COLUMNS
 
 # Watermark of an empty load log: every load time is after it.
@@ -139,6 +139,20 @@ def keep_ids(rows: DataFrame, mart: DataFrame) -> DataFrame:
     return have.select(*MART_COLUMNS).unionByName(numbered.select(*MART_COLUMNS))
 
 
+def lasting_ids(rows: DataFrame, register: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame, int]:
+    """Report rows under the ids that ``register`` keeps for their (customer, month), and what is new to it.
+
+    Rows that will be withheld for a null get ids too, after the others, so that a month keeps
+    its id while its customer loses and regains attributes.  Returns the rows with ids, those
+    of them that the register doesn't know, and the last id.
+    """
+    found = join_on(rows, register.select("id", *ROW_KEY), ROW_KEY, "left").checkpoint()
+    fresh = found.where(F.col("id").isNull()).drop("id").withColumn("_withheld", any_null(REPORT_COLUMNS))
+    numbered, last_id = assign_ids_counted(fresh, "id", last_id, ["_withheld", *ROW_KEY])
+    known = found.where(F.col("id").isNotNull()).select(*MART_COLUMNS)
+    return known.unionByName(numbered.select(*MART_COLUMNS)), numbered.select("id", *ROW_KEY), last_id
+
+
 def split_complete(rows: DataFrame, columns: list[str] = MART_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Rows with every column present, and the rows holding a null."""
     complete = all_present(columns)

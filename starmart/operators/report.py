@@ -29,6 +29,7 @@ from starmart.functions.columns import (
     not_done_count,
     status_count,
 )
+from starmart.operators.upsert import assign_ids
 from starmart.schemas import AVG_MONEY, CRAFTSMAN_REPORT_COLUMNS, MEDIAN_DAYS, MONEY, REPORT_COLUMNS
 
 PERIOD_KEY = ["customer_id", "report_period"]
@@ -268,9 +269,13 @@ def legacy_report(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def presentation_order(report: DataFrame) -> DataFrame:
-    """The report sorted by month, then customer, for display (storage order is not kept)."""
-    return report.orderBy(F.col("report_period").asc_nulls_first(), "customer_id")
+def in_reading_order(report: DataFrame) -> DataFrame:
+    """The report with each row's ``position`` by month (none last), then customer.
+
+    Its partitions follow each other in that order, and so do the files written from it.
+    """
+    keyed = report.withColumn("_undated", F.col("report_period").isNull())
+    return assign_ids(keyed, "position", 0, ["_undated", "report_period", "customer_id"]).select("position", *report.columns)
 
 
 def revenue_by_period(report: DataFrame) -> DataFrame:

@@ -24,15 +24,19 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.columns import any_null, greatest_of, names_where
 from starmart.operators import incremental as inc
+from starmart.operators.identity import identify, move_facts
 from starmart.operators.quality import violations
 from starmart.operators.report import customer_report
 from starmart.operators.star import LOAD_TIMES, load_dimension_counted, resolve_keys
 from starmart.operators.upsert import upsert_counted
+from starmart.sources.parts import PartedTable
 from starmart.sources.store import Warehouse
 
 FEED_TABLE = "order_feed"
 QUARANTINE_TABLE = "order_feed_quarantine"
 REJECTED_TABLE = "customer_report_rejected"
+ROW_IDS_TABLE = "customer_report_ids"
+IDENTITIES_TABLE = "customer_identities"
 
 
 def quarantine(feed: DataFrame, key_columns: list[str] = schemas.FEED_KEY_COLUMNS) -> DataFrame:
@@ -54,6 +58,11 @@ def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.read(name, schema) for name, schema in schemas.WAREHOUSE.items()}
 
 
+def row_ids(warehouse: Warehouse) -> PartedTable:
+    """The register of report row ids; each refresh appends those it gives."""
+    return PartedTable(warehouse, ROW_IDS_TABLE, "refresh", schemas.ROW_IDS)
+
+
 def init_tables(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the star, the mart and its load log empty where missing; ``reset`` empties mart and log.
 
@@ -63,6 +72,9 @@ def init_tables(warehouse: Warehouse, reset: bool = False) -> None:
     for name, schema in {**schemas.WAREHOUSE, **report}.items():
         if not warehouse.exists(name) or (reset and name in report):
             warehouse.stage(name, warehouse.spark.createDataFrame([], schema))
+    if reset:
+        warehouse.stage(REJECTED_TABLE, warehouse.spark.createDataFrame([], schemas.MART))
+        row_ids(warehouse).clear()
     warehouse.commit()
 
 
@@ -116,17 +128,29 @@ def load_star(warehouse: Warehouse, feed: DataFrame, run_ts: dt.datetime, touch:
 
 @dataclass
 class RefreshPlan:
-    """A computed refresh: the next mart, rows rejected for nulls, and the log row to append."""
+    """A computed refresh: the next mart, all rows withheld for nulls, the ids it gives, and the log row to append."""
 
     mart: DataFrame
     rejected: DataFrame
+    new_ids: DataFrame
+    last_id: int
     mark: dt.datetime
     next_mark: dt.datetime | None
     log_id: int
 
 
-def plan_refresh(star: dict[str, DataFrame], mart: DataFrame, log: DataFrame) -> RefreshPlan:
-    """Compute the next mart from the star, the stored mart and the load log."""
+def plan_refresh(warehouse: Warehouse) -> RefreshPlan:
+    """Compute the next mart from the stored star, mart, withheld rows, row ids and load log.
+
+    A mart without a register of row ids starts one with its own.
+    """
+    star, mart, log = read_star(warehouse), warehouse.read(schemas.MART_TABLE), warehouse.read(schemas.LOG_TABLE)
+    withheld = warehouse.read(REJECTED_TABLE) if warehouse.exists(REJECTED_TABLE) else None
+    register = row_ids(warehouse)
+    known, new_ids = register.read(), mart.select("id", *inc.ROW_KEY).limit(0)
+    if not register.parts():
+        known = new_ids = mart.select("id", *inc.ROW_KEY)
+    last_id = register.last_id() or inc.max_id(known, "id")
     mark = inc.watermark_value(log)
     delta = inc.delta_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"], mark)
     affected = (
@@ -137,16 +161,16 @@ def plan_refresh(star: dict[str, DataFrame], mart: DataFrame, log: DataFrame) ->
     latest = affected.agg(F.max(F.unix_micros("_latest"))).first()[0]
     log_id = inc.max_id(log, "id") + 1
     if latest is None:
-        empty = mart.sparkSession.createDataFrame([], schemas.REPORT)
-        return RefreshPlan(mart, empty, mark, None, log_id)
+        return RefreshPlan(mart, mart.limit(0) if withheld is None else withheld, new_ids, last_id, mark, None, log_id)
     next_mark = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(latest))
     history = inc.history_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"],
                                 affected)
-    report = customer_report(history, star["d_customer"])
-    complete, rejected = inc.split_complete(report, schemas.REPORT_COLUMNS)
-    recomputed = inc.keep_ids(complete, mart)
-    next_mart = inc.replace_customers(mart, recomputed, affected)
-    return RefreshPlan(next_mart, rejected, mark, next_mark, log_id)
+    rows, given, last_id = inc.lasting_ids(customer_report(history, star["d_customer"]), known, last_id)
+    complete, rejected = inc.split_complete(rows, schemas.REPORT_COLUMNS)
+    if withheld is not None:
+        rejected = inc.replace_customers(withheld, rejected, affected)
+    return RefreshPlan(inc.replace_customers(mart, complete, affected), rejected, new_ids.unionByName(given), last_id,
+                       mark, next_mark, log_id)
 
 
 class ConstraintViolation(ValueError):
@@ -170,6 +194,8 @@ def write_mart(warehouse: Warehouse, plan: RefreshPlan) -> DataFrame:
         warehouse.abort()
         raise ConstraintViolation(f"mart rules broken: {[tuple(r) for r in broken]}")
     warehouse.stage(REJECTED_TABLE, plan.rejected)
+    register = row_ids(warehouse)
+    register.stage(plan.new_ids.withColumn("refresh", F.lit(len(register.parts()) + 1).cast("long")), plan.last_id)
     warehouse.commit()
     return mart
 
@@ -186,13 +212,26 @@ def append_log(warehouse: Warehouse, plan: RefreshPlan) -> DataFrame:
 
 def refresh_mart(warehouse: Warehouse) -> RefreshPlan:
     """Refresh the mart from the current star, then log the new watermark."""
-    plan = plan_refresh(read_star(warehouse), warehouse.read(schemas.MART_TABLE),
-                        warehouse.read(schemas.LOG_TABLE))
+    plan = plan_refresh(warehouse)
     write_mart(warehouse, plan)
     append_log(warehouse, plan)
     return plan
 
 
+def unify_customers(warehouse: Warehouse) -> DataFrame:
+    """Keep one row per person in d_customer and move all orders to it, in one commit.
+
+    Returns the stored mapping from every earlier customer_id, with its spelling, to the one
+    that survives.  Running it again changes nothing.
+    """
+    identities = warehouse.stage(IDENTITIES_TABLE, identify(warehouse.read("d_customer", schemas.D_CUSTOMER)))
+    survivors = identities.where("customer_id = person_id").select(*schemas.D_CUSTOMER.fieldNames())
+    warehouse.stage("d_customer", survivors, warehouse.last_id("d_customer"))
+    warehouse.stage("f_order", move_facts(warehouse.read("f_order", schemas.F_ORDER), identities), warehouse.last_id("f_order"))
+    warehouse.commit()
+    return identities
+
+
 def run_warehouse(warehouse: Warehouse, sources: dict[str, DataFrame], run_ts: dt.datetime,
                   full_refresh: bool = False, touch_dimensions: str = "changed") -> DataFrame:
     """Whole job: consolidate, quarantine null keys, load the star, refresh the mart.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators import approx
 from starmart.operators import incremental as inc
 from starmart.operators import report as rep
+from starmart.operators.cohorts import retention
 from starmart.queries import common
 
 
@@ -129,3 +130,8 @@ def approx_distinct_customers_by_period(spark: SparkSession, folder: str) -> Dat
 def approx_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter categories per month with their order counts."""
     return approx.heavy_categories(_narrow(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-order month of customers, how many order again in each later month, and what they spend."""
+    return retention(common.lines(spark, folder, customer_attributes=False, load_times=False))

@@ -18,6 +18,7 @@ from starmart.operators.star import (
     star_view,
 )
 from starmart.operators.upsert import assign_ids, max_id
+from starmart.plans import facts as fact_days
 from starmart.plans import warehouse as job
 from starmart.queries import common
 
@@ -72,6 +73,16 @@ def load_order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return job.load_star(wh, job.stage_feed(wh, common.feed(spark, folder)), common.RUN_TS).facts
 
 
+def merge_facts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """What the batch does to each creation day of a fact table that is stored by day."""
+    wh = common.warehouse(spark, folder, "facts-by-day")
+    table = fact_days.facts_by_day(wh)
+    fact_days.store_by_day(table, wh.read("f_order", schemas.F_ORDER))
+    feed, dims = _new_dimensions(spark, folder, wh)
+    staged = resolve_keys(feed, dims["d_craftsman"], dims["d_customer"], dims["d_product"])
+    return fact_days.merge_by_day(table, staged, common.RUN_TS)
+
+
 def _star_after(wh) -> DataFrame:
     s = job.read_star(wh)
     return star_view(s["f_order"], s["d_craftsman"], s["d_customer"], s["d_product"])

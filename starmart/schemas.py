@@ -104,6 +104,8 @@ REPORT = T.StructType(_fields(REPORT_SPEC))
 REPORT_COLUMNS = REPORT.fieldNames()
 MART = T.StructType(_fields(f"id bigint, {REPORT_SPEC}", nullable=False))
 MART_COLUMNS = MART.fieldNames()
+# Every id ever given to a customer's month, and the refresh that gave it.
+ROW_IDS = T.StructType(_fields("id bigint, customer_id bigint, report_period string, refresh bigint"))
 
 CRAFTSMAN_REPORT_SPEC = (
     "craftsman_id bigint, craftsman_name string, craftsman_address string, "

@@ -63,6 +63,11 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/starmart/{label}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_folder_name() -> str:
+    """A name that no other write uses."""
+    return uuid.uuid4().hex[:12]
+
+
 class Warehouse:
     """Named Parquet tables under ``root`` with atomic multi-table commits."""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starmart import schemas
 from starmart.operators import incremental as inc
 from starmart.operators.report import customer_report
@@ -78,7 +80,7 @@ def test_resume_after_stop_between_mart_and_log(spark):
     wh = _warehouse(spark, GOLDEN_BATCH_1, "resume-a")
     job.refresh_mart(wh)
     _replace_star(spark, wh, GOLDEN_BATCH_2)
-    stopped = job.plan_refresh(job.read_star(wh), wh.read(schemas.MART_TABLE), wh.read(schemas.LOG_TABLE))
+    stopped = job.plan_refresh(wh)
     job.write_mart(wh, stopped)
     job.refresh_mart(wh)
 
@@ -107,6 +109,34 @@ def test_rows_with_nulls_are_rejected(spark):
     assert [r.customer_id for r in wh.read(job.REJECTED_TABLE).collect()] == [3]
 
 
+def test_months_keep_their_ids_while_a_customer_loses_its_address(spark):
+    wh = _warehouse(spark, GOLDEN_BATCH_1, "lasting-ids")
+    job.refresh_mart(wh)
+    first = {k: r.id for k, r in _mart(wh).items()}
+
+    def set_address(address, loaded):
+        customers = wh.read("d_customer").withColumn("customer_address", F.when(F.col("customer_id") == 2, F.lit(address)).otherwise(F.col("customer_address")))
+        wh.write("d_customer", customers.withColumn("load_dttm", F.when(F.col("customer_id") == 2, F.lit(loaded)).otherwise(F.col("load_dttm"))))
+        job.refresh_mart(wh)
+
+    set_address(None, T1)
+    withheld = {(r.customer_id, r.report_period): r.id for r in wh.read(job.REJECTED_TABLE).collect()}
+    assert {k for k in first if k[0] == 2} == set(withheld) and first == withheld | {k: r.id for k, r in _mart(wh).items()}
+
+    # A later change of another customer neither forgets the withheld rows nor takes their ids.
+    facts = GOLDEN_BATCH_1 + [(20, 3, 1, "toys", "20.00", d(4, 1), None, "created", T1 + dt.timedelta(days=1))]
+    frames = star_frames(spark, facts)
+    wh.write("f_order", frames["f_order"])
+    wh.write("d_customer", wh.read("d_customer").unionByName(frames["d_customer"].where("customer_id = 3")))
+    job.refresh_mart(wh)
+    assert {(r.customer_id, r.report_period): r.id for r in wh.read(job.REJECTED_TABLE).collect()} == withheld
+    assert not {r.id for k, r in _mart(wh).items() if k[0] == 3} & set(first.values())
+
+    set_address("Street 2", T1 + dt.timedelta(days=2))
+    assert {k: r.id for k, r in _mart(wh).items() if k[0] != 3} == first
+    assert wh.read(job.REJECTED_TABLE).count() == 0
+
+
 def test_refresh_equals_rebuild(spark):
     wh = _warehouse(spark, GOLDEN_BATCH_1, "rebuild")
     job.refresh_mart(wh)
