@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import bounded
 from starmart.llm.staging import staged
 
-FILTER_BITS, TRIE_PHRASES = 26, 1 << 18
+FILTER_BITS, TRIE_PHRASES = 26, 3 << 18
 #: Bits of a digit; three digits must hold the number of any word of a trie.
 DIGIT_BITS = 8
 _DIGIT = (1 << DIGIT_BITS) - 1
-#: Bytes of text whose words are handled together.
-BLOCK_BYTES = 2 << 20
+#: Bytes of text whose words are handled together, and states reached that are counted together.
+BLOCK_BYTES, COUNTED = 2 << 20, 1 << 23
 _ENDS = bytes(46 if chr(i) in ",;:!?\n\v\f\r" else i for i in range(256)).lower()
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,18 +158,20 @@ class PhraseTrie:
             open_groups &= refused
         return base
 
-    def count(self, words: Words, counts: np.ndarray) -> None:
-        """Add how often each state is reached at the end of a word, from all places of ``words`` together."""
+    def reached(self, words: Words) -> list[np.ndarray]:
+        """The states reached at the ends of words, from all places of ``words`` together: after one, two and three words."""
         symbols = pc.fill_null(pc.index_in(words.distinct, self.symbols), -1).to_numpy()
         symbols = np.where(words.is_word(), symbols, -1)[words.places]
         lang = pc.index_in(pa.scalar(words.lang.encode(), pa.binary()), self.symbols).as_py()
         starts = np.arange(0 if lang is None else len(symbols))
         starts, states = self._down(starts, np.zeros(len(starts), np.int32), np.full(len(starts), lang or 0))
+        levels = []
         for depth in range(3):
             inside = starts + depth < len(symbols)
             starts, states = starts[inside], states[inside]
             starts, states = self._down(starts, states, symbols[starts + depth])
-            counts += np.bincount(states, minlength=len(counts))
+            levels.append(states.astype(np.int32))
+        return levels
 
     def _down(self, starts: np.ndarray, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts whose state has a way down by its symbol, and the states there."""
@@ -190,11 +192,15 @@ def _count_phrases(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, langs, phrases = sent.value
-        counts = np.zeros(len(trie.check), np.int64)
+        counts, waiting = np.zeros(len(trie.check), np.int64), []
         for batch in bounded(batches, "text", BLOCK_BYTES):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary())
-                trie.count(Words(lang, texts.to_pylist()), counts)
+                waiting += trie.reached(Words(lang, texts.to_pylist()))[1:]
+            if sum(map(len, waiting)) > COUNTED:
+                counts += np.bincount(np.concatenate(waiting), minlength=len(counts))
+                waiting.clear()
+        counts += np.bincount(np.concatenate([np.zeros(0, np.int32), *waiting]), minlength=len(counts))
         reached = counts[trie.states]
         held = pa.array(np.flatnonzero(reached))
         yield pa.record_batch({"lang": langs.take(held), "phrase": phrases.take(held), "a": pa.array(reached[reached > 0])})
