@@ -22,8 +22,8 @@ from starmart.llm import tokens
 from starmart.llm.batches import bounded
 from starmart.llm.staging import staged
 
-#: Pieces packed together, and how many of a group's emptiest sequences the local search looks at.
-GROUP_PIECES, SEARCHED = 50_000, 200
+#: Pieces packed together, and how many sequences the local search looks at together.
+GROUP_PIECES, SEARCHED = 50_000, 60
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:
@@ -74,49 +74,67 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(giver: list[int], taker: list[int], room: int, lengths: list[int]) -> tuple[int, list[int]] | None:
-    """The item to take from ``giver`` and up to two to give back, so that ``taker`` gains most within its room."""
+def _exchange(giver: list[int], taker: list[int], least: int, room: int, lengths: list[int]) -> tuple[int, list[int]] | None:
+    """The item to take from ``giver`` and up to two to give back, so that ``taker`` gains most: over ``least``, within its room."""
     returns = {0: []} | {lengths[j]: [j] for j in taker}
     by_length = list({lengths[j]: j for j in taker}.values())
     returns |= {lengths[j] + lengths[k]: [j, k] for n, j in enumerate(by_length) for k in by_length[:n]
                 if lengths[j] + lengths[k] not in returns}
-    gains = [(lengths[i] - back, i, back) for i in giver for back in returns if 0 < lengths[i] - back <= room]
+    gains = [(lengths[i] - back, i, back) for i in giver for back in returns if least < lengths[i] - back <= room]
     if not gains:
         return None
     _, item, back = max(gains)
     return item, returns[back]
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, searched: int = SEARCHED) -> list[list[int]]:
-    """Empty bins by exchanges between the emptiest ones.
-
-    An exchange moves length from an emptier bin to a fuller one, so the sum of the
-    squared fills grows each time and the search ends.  It also ends when no packing
-    could have fewer bins.
-    """
-    fewest = -(-sum(lengths) // capacity)
-    fill = lambda b: sum(lengths[i] for i in b)
-    ordered = sorted(bins, key=fill)
-    low, full = ordered[:searched], ordered[searched:]
+def _search(bins: list[list[int]], lengths: list[int], capacity: int, spare: int) -> list[list[int]]:
+    """Exchange pieces between ``bins`` until no exchange increases the sum of squared fills, or ``spare`` bins are empty."""
+    fills = {id(b): sum(lengths[i] for i in b) for b in bins}
+    fill = lambda b: fills[id(b)]
     gained = True
-    while gained and len(low) + len(full) > fewest:
+    while gained and sum(not b for b in bins) < spare:
         gained = False
-        low.sort(key=fill)
-        for n, giver in enumerate(low):
-            for taker in reversed(low[n + 1:]):
-                filled = fill(taker)
-                while giver and filled >= fill(giver) and (found := _exchange(giver, taker, capacity - filled, lengths)):
+        bins.sort(key=fill)
+        for giver in bins:
+            for taker in reversed(bins):
+                while giver and taker and giver is not taker and fill(taker) < capacity and (found := _exchange(
+                        giver, taker, max(0, fill(giver) - fill(taker)), capacity - fill(taker), lengths)):
                     item, back = found
                     giver.remove(item)
                     taker.append(item)
                     for i in back:
                         taker.remove(i)
                         giver.append(i)
-                    filled, gained = fill(taker), True
-            if gained:
+                    moved = lengths[item] - sum(lengths[i] for i in back)
+                    fills[id(giver)] -= moved
+                    fills[id(taker)] += moved
+                    gained = True
+            if gained and not giver:
                 break
-        low = [b for b in low if b]
-    return low + full
+    return [b for b in bins if b]
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int, searched: int = SEARCHED) -> list[list[int]]:
+    """Empty bins by exchanges between those that have room.
+
+    They are searched in sets of about ``searched`` bins, each with emptier and fuller ones,
+    and dealt anew as long as any set loses a bin.  An exchange increases the sum of the
+    squared fills, so the search ends.  It also ends when no packing could have fewer bins.
+    """
+    fewest = -(-sum(lengths) // capacity)
+    fill = lambda b: sum(lengths[i] for i in b)
+    before = len(bins) + 1
+    while fewest < len(bins) < before:
+        before = len(bins)
+        ordered = sorted(bins, key=fill)
+        low = [b for b in ordered if fill(b) < capacity]
+        bins = ordered[len(low):]
+        sets = -(-len(low) // searched)
+        for n in range(sets):
+            others = sum(len(low[m::sets]) for m in range(n + 1, sets))
+            chosen = low[n::sets]
+            bins += _search(chosen, lengths, capacity, len(bins) + others + len(chosen) - fewest)
+    return bins
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

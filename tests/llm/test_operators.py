@@ -58,6 +58,14 @@ def test_exchanges_empty_a_bin():
     assert len(packing.improve([[0], [1], [2, 3], [4, 5]], lengths, 10)) == 3
 
 
+def test_packing_searches_all_sequences_with_room():
+    lengths = [2058, 1044, 1034, 1004, 1004] * 400
+    packed = packing.improve(packing.best_fit(lengths, 4096), lengths, 4096)
+    assert sorted(i for members in packed for i in members) == list(range(len(lengths)))
+    assert max(sum(lengths[i] for i in members) for members in packed) <= 4096
+    assert len(packed) == 600  # two of three sequences hold three pieces each, and best fit alone makes over 700
+
+
 def test_shards_read_back(docs, ids):
     found = by_id(wavelet.read_documents(wavelet.write_shards(docs, tokenizer_path(), 2)))
     start = found[None].n_tokens
