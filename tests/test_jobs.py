@@ -9,7 +9,7 @@ import pytest
 from starmart import schemas
 from starmart.operators.upsert import upsert
 from starmart.plans import warehouse as job
-from starmart.queries import common
+from starmart.queries import common, jobs
 from starmart.sources.store import Warehouse, new_run_folder
 from starmart.sources.tables import read_sources, table_path
 from tests.builders import T0, d
@@ -92,3 +92,9 @@ def test_rerun_after_a_stop_loads_no_fact_twice(spark, small, monkeypatch):
     wh.refresh()
     assert wh.read("f_order").count() == facts > 0
     assert mart.count() > 0
+
+
+def test_a_warehouse_starts_from_the_order_systems_alone(spark, small):
+    rows = jobs.bootstrap_warehouse(spark, small).collect()
+    assert rows and not any(value is None for row in rows for value in row)
+    assert len({row.id for row in rows}) == len({(row.customer_name, row.customer_email, row.report_period) for row in rows}) == len(rows)
