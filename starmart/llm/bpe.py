@@ -116,15 +116,16 @@ class PrefixEncoder:
                     ids += self._encode_piece(piece)
         return ids
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes; words of letters alone are normalised together."""
+    def encode_words(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the ``distinct`` words, and how many each has; words of letters alone are normalised together."""
+        words = distinct.to_pylist()
         plain = [word for word in words if word.isalpha()]
         text = " ".join(plain)
         text = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
         pieces = [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         found = dict(zip(plain, pieces, strict=True)) if len(pieces) == len(plain) else {}
         ids = (self._encode_piece(found[word]) if word in found else self.encode(word) for word in words)
-        return [np.array(i, "<u4").tobytes() for i in ids]
+        return tokens.lay_out([np.array(i, "<u4") for i in ids])
 
 
 @functools.lru_cache(2)
@@ -149,7 +150,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", tokens.LOOKED_UP):
-            ids = _text_encoder(definition)(batch["text"].to_pylist())
+            ids = _text_encoder(definition)(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")

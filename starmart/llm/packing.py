@@ -41,7 +41,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
         encode, end = tokens.text_encoder(definition), np.uint32(end_id).tobytes()
         for batch in bounded(batches, "text", tokens.LOOKED_UP):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

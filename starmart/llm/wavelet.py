@@ -109,15 +109,15 @@ class Shard:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if self.depth <= 16 else np.uint32)
         for level in reversed(range(self.depth)):
             packed, _, zeros = self._plane(level)
             bits = np.unpackbits(packed, count=self.n).view(bool)
             above = np.empty_like(out)
             above[~bits] = out[:zeros]
-            above[bits] = out[zeros:] | np.uint32(1 << (self.depth - 1 - level))
+            above[bits] = out[zeros:] | (1 << (self.depth - 1 - level))
             out = above
-        return out
+        return out.astype(np.uint32)
 
 
 def write_shard(doc_ids: list[int | None], ends: list[int], ids: np.ndarray) -> bytes:
@@ -125,9 +125,9 @@ def write_shard(doc_ids: list[int | None], ends: list[int], ids: np.ndarray) ->
     depth = max(1, int(ids.max()).bit_length()) if len(ids) else 1
     pack = zstandard.ZstdCompressor(level=1).compress
     index = np.array([[i or 0 for i in doc_ids], [i is None for i in doc_ids], ends], "<i8")
-    parts, level_ids = [pack(index.tobytes())], ids
+    parts, level_ids = [pack(index.tobytes())], ids.astype(np.uint16) if depth <= 16 else ids
     for shift in reversed(range(depth)):
-        bits = (level_ids >> shift & 1).astype(bool)
+        bits = (level_ids & (1 << shift)).astype(bool)
         packed = np.zeros(-(-max(len(ids), 1) // _BLOCK) * _BLOCK // 8, np.uint8)
         packed[:-(-len(ids) // 8)] = np.packbits(bits)
         parts.append(pack(packed.tobytes()))
@@ -156,7 +156,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
                                               ("shard", pa.binary())]))
 
         for batch in bounded(batches, "text", tokens.LOOKED_UP):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
                 held.append(ids + end)
                 size += len(held[-1]) // 4
                 doc_ids.append(doc_id)

@@ -6,10 +6,11 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starmart.llm import bpe, fingerprints, licenses, neighbours, packing, quality, repeats, sharding, simhash, wavelet
+from starmart.llm import bpe, fingerprints, licenses, neighbours, packing, quality, repeats, sharding, simhash, tokens, wavelet
 from starmart.llm.queries import tokenizer_path
 
 PASSAGE = "a passage of well over fifty bytes that several of these documents share, é included. "
@@ -42,6 +43,14 @@ def test_encoding_matches_the_library(docs, ids):
         assert found[i].decoded == tokenizer.decode(ids(text), skip_special_tokens=False)
 
 
+def test_letters_of_all_scripts_match_the_library(ids):
+    letters = [chr(c) for c in (*range(0x80, 0x3400), *range(0xAB00, 0xAC80)) if chr(c).isalpha()]
+    accented = [letter + chr(accent) for letter in "aEi" for accent in range(0x300, 0x370)]
+    texts = [word + end for word in [*letters, *accented, "<|endoftext|>\u0338"] for end in ("", ",", "b;")] + [None]
+    encode = tokens.text_encoder(tokens.read_tokenizer(tokenizer_path()))
+    assert [np.frombuffer(found, "<u4").tolist() for found in encode(pa.array(texts))] == [ids(text) for text in texts]
+
+
 def test_packing_is_gapless_and_whole(docs, ids):
     rows = packing.pack_pieces(packing.cut_documents(docs, tokenizer_path(), 1, 64), 64).toPandas()
     for _, group in rows.sort_values("offset").groupby("sequence_id"):
