@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import all_present, any_null, greatest_of
-from starmart.operators.report import join_on
+from starmart.operators.report import CRAFTSMAN_PERIOD_KEY, craftsman_report, join_on
 from starmart.operators.star import LOAD_TIMES, order_lines
 from starmart.operators.upsert import assign_ids, assign_ids_counted, max_id
-from starmart.schemas import MART_COLUMNS, REPORT_COLUMNS
+from starmart.schemas import CRAFTSMAN_MART, MART_COLUMNS, REPORT_COLUMNS
 
 # Watermark of an empty load log: every load time is after it.
 EPOCH = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
@@ -153,6 +153,26 @@ def lasting_ids(rows: DataFrame, register: DataFrame, last_id: int) -> tuple[Dat
     return known.unionByName(numbered.select(*MART_COLUMNS)), numbered.select("id", *ROW_KEY), last_id
 
 
+def refresh_craftsmen(star: dict[str, DataFrame], mart: DataFrame, last_id: int, mark: dt.datetime) -> tuple[DataFrame, int]:
+    """The next craftsman mart, and the last id it has given.
+
+    Craftsmen with a line that changed after ``mark`` get all their months anew, under the
+    ids these have in ``mart``; new months follow ``last_id`` in key order, so a rerun gives
+    the same ids.  Other rows stay as they are.
+    """
+    dims = star["d_craftsman"], star["d_customer"], star["d_product"]
+    affected = delta_lines(star["f_order"], *dims, mark).select("craftsman_id").distinct().checkpoint()
+    facts = star["f_order"].join(affected, "craftsman_id", "left_semi")
+    rows = craftsman_report(order_lines(facts, *dims, customer_attributes=False, load_times=False), star["d_craftsman"])
+    found = join_on(rows, mart.select("id", *CRAFTSMAN_PERIOD_KEY), CRAFTSMAN_PERIOD_KEY, "left").checkpoint()
+    fresh = found.where(F.col("id").isNull()).drop("id")
+    numbered, last_id = assign_ids_counted(fresh, "id", last_id, CRAFTSMAN_PERIOD_KEY)
+    columns = CRAFTSMAN_MART.fieldNames()
+    untouched = mart.join(affected, "craftsman_id", "left_anti").select(*columns)
+    known = found.where(F.col("id").isNotNull()).select(*columns)
+    return untouched.unionByName(known).unionByName(numbered.select(*columns)), last_id
+
+
 def split_complete(rows: DataFrame, columns: list[str] = MART_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Rows with every column present, and the rows holding a null."""
     complete = all_present(columns)

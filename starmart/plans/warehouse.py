@@ -37,6 +37,7 @@ QUARANTINE_TABLE = "order_feed_quarantine"
 REJECTED_TABLE = "customer_report_rejected"
 ROW_IDS_TABLE = "customer_report_ids"
 IDENTITIES_TABLE = "customer_identities"
+HISTORY_TABLE = "load_history"
 
 
 def quarantine(feed: DataFrame, key_columns: list[str] = schemas.FEED_KEY_COLUMNS) -> DataFrame:
@@ -63,6 +64,11 @@ def row_ids(warehouse: Warehouse) -> PartedTable:
     return PartedTable(warehouse, ROW_IDS_TABLE, "refresh", schemas.ROW_IDS)
 
 
+def load_history(warehouse: Warehouse) -> PartedTable:
+    """What each logged refresh found changed; a refresh adds a file and leaves the earlier ones."""
+    return PartedTable(warehouse, HISTORY_TABLE, "id", schemas.LOAD_HISTORY)
+
+
 def init_tables(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the star, the mart and its load log empty where missing; ``reset`` empties mart and log.
 
@@ -75,9 +81,20 @@ def init_tables(warehouse: Warehouse, reset: bool = False) -> None:
     if reset:
         warehouse.stage(REJECTED_TABLE, warehouse.spark.createDataFrame([], schemas.MART))
         row_ids(warehouse).clear()
+        load_history(warehouse).clear()
+        if warehouse.exists(schemas.CRAFTSMAN_MART_TABLE):
+            start_craftsman_mart(warehouse)
     warehouse.commit()
 
 
+def start_craftsman_mart(warehouse: Warehouse) -> None:
+    """Stage an empty craftsman mart; once it is committed, every refresh keeps it current.
+
+    Start it together with an empty load log: the first refresh then fills it from all lines.
+    """
+    warehouse.stage(schemas.CRAFTSMAN_MART_TABLE, warehouse.spark.createDataFrame([], schemas.CRAFTSMAN_MART), 0)
+
+
 def table_summary(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """One row per table: name, column count and row count (one job for all)."""
     parts = []
@@ -137,6 +154,8 @@ class RefreshPlan:
     mark: dt.datetime
     next_mark: dt.datetime | None
     log_id: int
+    changed_lines: int = 0
+    affected_customers: int = 0
 
 
 def plan_refresh(warehouse: Warehouse) -> RefreshPlan:
@@ -155,10 +174,10 @@ def plan_refresh(warehouse: Warehouse) -> RefreshPlan:
     delta = inc.delta_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"], mark)
     affected = (
         delta.groupBy("customer_id")
-        .agg(F.max(greatest_of(LOAD_TIMES)).alias("_latest"))
+        .agg(F.max(greatest_of(LOAD_TIMES)).alias("_latest"), F.count(F.lit(1)).alias("_lines"))
         .checkpoint()
     )
-    latest = affected.agg(F.max(F.unix_micros("_latest"))).first()[0]
+    latest, lines, customers = affected.agg(F.max(F.unix_micros("_latest")), F.sum("_lines"), F.count(F.lit(1))).first()
     log_id = inc.max_id(log, "id") + 1
     if latest is None:
         return RefreshPlan(mart, mart.limit(0) if withheld is None else withheld, new_ids, last_id, mark, None, log_id)
@@ -170,7 +189,7 @@ def plan_refresh(warehouse: Warehouse) -> RefreshPlan:
     if withheld is not None:
         rejected = inc.replace_customers(withheld, rejected, affected)
     return RefreshPlan(inc.replace_customers(mart, complete, affected), rejected, new_ids.unionByName(given), last_id,
-                       mark, next_mark, log_id)
+                       mark, next_mark, log_id, lines, customers)
 
 
 class ConstraintViolation(ValueError):
@@ -201,18 +220,38 @@ def write_mart(warehouse: Warehouse, plan: RefreshPlan) -> DataFrame:
 
 
 def append_log(warehouse: Warehouse, plan: RefreshPlan) -> DataFrame:
-    """Append the refresh's watermark to the load log (nothing when no line changed)."""
+    """Append the refresh's watermark to the load log and its figures to the history, in one commit.
+
+    Nothing is appended when no line changed.
+    """
     log = warehouse.read(schemas.LOG_TABLE)
     if plan.next_mark is None:
         return log
     spark = warehouse.spark
     row = spark.createDataFrame([(plan.log_id, plan.next_mark)], schemas.LOAD_LOG)
+    figures = [(plan.log_id, plan.next_mark, plan.changed_lines, plan.affected_customers)]
+    load_history(warehouse).stage(spark.createDataFrame(figures, schemas.LOAD_HISTORY))
     return warehouse.write(schemas.LOG_TABLE, log.select("id", "load_dttm").unionByName(row))
 
 
+def write_craftsman_mart(warehouse: Warehouse, mark: dt.datetime) -> DataFrame:
+    """Bring the stored craftsman mart up to date with all lines that changed after ``mark``."""
+    name = schemas.CRAFTSMAN_MART_TABLE
+    mart, last_id = warehouse.read(name), warehouse.last_id(name)
+    last_id = inc.max_id(mart, "id") if last_id is None else last_id
+    rows, last_id = inc.refresh_craftsmen(read_star(warehouse), mart, last_id, mark)
+    return warehouse.write(name, rows, last_id=last_id)
+
+
 def refresh_mart(warehouse: Warehouse) -> RefreshPlan:
-    """Refresh the mart from the current star, then log the new watermark."""
+    """Refresh the mart from the current star, then log the new watermark.
+
+    If the warehouse has a craftsman mart, that is refreshed first, so the watermark that both
+    share only advances once both hold the changes.
+    """
     plan = plan_refresh(warehouse)
+    if plan.next_mark is not None and warehouse.exists(schemas.CRAFTSMAN_MART_TABLE):
+        write_craftsman_mart(warehouse, plan.mark)
     write_mart(warehouse, plan)
     append_log(warehouse, plan)
     return plan

@@ -118,7 +118,10 @@ CRAFTSMAN_REPORT_SPEC = (
 # Monthly craftsman report: the same measures over the orders each craftsman received.
 CRAFTSMAN_REPORT = T.StructType(_fields(CRAFTSMAN_REPORT_SPEC))
 CRAFTSMAN_REPORT_COLUMNS = CRAFTSMAN_REPORT.fieldNames()
+CRAFTSMAN_MART = T.StructType(_fields(f"id bigint, {CRAFTSMAN_REPORT_SPEC}"))
 LOAD_LOG = T.StructType(_fields("id bigint, load_dttm timestamp", nullable=False))
+# What each logged refresh found changed.
+LOAD_HISTORY = T.StructType(_fields("id bigint, load_dttm timestamp, changed_lines bigint, affected_customers bigint"))
 
 WAREHOUSE: dict[str, T.StructType] = {
     "d_craftsman": D_CRAFTSMAN,
@@ -128,6 +131,7 @@ WAREHOUSE: dict[str, T.StructType] = {
 }
 MART_TABLE = "customer_report_datamart"
 LOG_TABLE = "load_dates_customer_report_datamart"
+CRAFTSMAN_MART_TABLE = "craftsman_report_datamart"
 
 
 @dataclass(frozen=True)
