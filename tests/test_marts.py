@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 
 from starmart import schemas
+from starmart.operators.incremental import EPOCH, changed_lines
 from starmart.operators.report import craftsman_report
 from starmart.operators.star import order_lines
 from starmart.plans import warehouse as job
+from starmart.queries import common, jobs
 from starmart.sources.store import Warehouse, new_run_folder
 from tests.builders import GOLDEN_BATCH_1, T0, UTC, d, star_frames
 
@@ -70,3 +72,24 @@ def test_history_gets_one_entry_a_refresh_in_a_file_of_its_own(spark, warehouse)
     naive = lambda time: time.replace(tzinfo=None)
     assert _history(warehouse) == [(1, naive(T0), 7, 2), (2, naive(T1), 2, 2)]
     assert first.items() <= job.load_history(warehouse).parts().items()
+
+
+def test_replay_history_counts_all_lines_loaded_since_the_entry_before(spark, small, monkeypatch):
+    opened = []
+
+    def warehouse_of(*args):
+        opened.append(Warehouse(spark, new_run_folder(spark, "replay-history")))
+        job.attach_star(opened[0], {name: common.table_path(small, name) for name in schemas.WAREHOUSE})
+        return opened[0]
+
+    monkeypatch.setattr(common, "warehouse", warehouse_of)
+    monkeypatch.setattr(jobs, "REPLAY_DAYS", 1)
+    first, second = sorted(jobs.load_log_history(spark, small).collect())
+    star = job.read_star(opened[0])
+    lines = order_lines(star["f_order"], star["d_craftsman"], star["d_customer"], star["d_product"]).cache()
+    changed = changed_lines(lines, common.RUN_TS)
+    assert first.changed_lines <= changed_lines(lines, EPOCH).count()
+    assert (second.id, second.changed_lines) == (2, changed.count())
+    assert second.affected_customers == changed.select("customer_id").distinct().count()
+    assert second.load_dttm == (common.RUN_TS + dt.timedelta(days=1)).replace(tzinfo=None)
+    lines.unpersist()
