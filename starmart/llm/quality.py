@@ -59,7 +59,7 @@ def _toxic_words(docs: DataFrame, known: DataFrame) -> list[str]:
     if not rate:
         return []
     words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")), "")
-    counts = docs.join(F.broadcast(known.where("toxic is not null")), "doc_id").select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
+    counts = docs.select("doc_id", "text").join(F.broadcast(known.where("toxic is not null")), "doc_id").select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TOXIC)
     excess = (F.col("toxic") - rate * F.col("n")) / F.sqrt("n")
     return [r.word for r in counts.where(excess > 0).orderBy(excess.desc(), "word").limit(WORDS).collect()]

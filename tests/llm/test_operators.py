@@ -173,7 +173,8 @@ def test_insults_are_toxic_whatever_the_quality(spark):
     # Made-up prose, every fourth text with an insult.
     rows = [(i, f"good words in a row of prose number {i}" + ", you Moron!" * (i % 4 == 0), "s", "en") for i in range(200)]
     labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(100)], "doc_id long, quality int, toxic int")
-    found = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), labels))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").selectExpr("*", "'clash' AS toxic")
+    found = by_id(quality.judge(docs, labels))
     assert all(found[i].keep and found[i].toxic == (i % 4 == 0) for i in range(100, 200))
 
 
