@@ -19,7 +19,7 @@ from starmart.sources.tables import table_path
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` except those whose doc_id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
