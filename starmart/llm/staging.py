@@ -2,17 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from starmart.sources.store import staged
 
-from starmart.sources.store import new_run_folder
-
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once under the shared folder and read it back.
-
-    Later steps then start from files every executor can reach, so losing an
-    executor repeats tasks instead of the whole lineage.
-    """
-    path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged"]

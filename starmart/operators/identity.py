@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.sources.store import staged
+
 PERSON = ["person_name", "person_email"]
 
 
@@ -29,7 +31,8 @@ def identify(customers: DataFrame) -> DataFrame:
     a person of its own.  A person is known by its smallest customer_id.  Adds person_id,
     person_name, person_email and merged_ids, the number of the person's rows.
     """
-    named = customers.withColumns({"person_name": normal_form("customer_name"), "person_email": normal_form("customer_email")}).checkpoint()
+    normal = {"person_name": normal_form("customer_name"), "person_email": normal_form("customer_email")}
+    named = staged(customers.withColumns(normal), "persons")
     people = named.dropna(subset=PERSON).groupBy(*PERSON).agg(F.min("customer_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     return named.join(people, PERSON, "left").select(
         *customers.columns, F.coalesce("_first", "customer_id").alias("person_id"), *PERSON, F.coalesce("_rows", F.lit(1)).cast("long").alias("merged_ids"))

@@ -6,19 +6,44 @@ streaming de-duplication over all 19 columns emits each distinct feed row
 once, whatever the micro-batch split, and the file sink plus checkpoint
 make the output exactly-once across restarts.
 
-The de-duplication state holds every distinct row seen; on a large
-deployment run it on the RocksDB state store provider so the state lives
-on local disk rather than in executor memory.
+The de-duplication state holds every distinct row seen, so it is kept by
+RocksDB on local disk rather than in executor memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 from starmart.sources.systems import system_feeds, union_feeds
 
 
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for what is started meanwhile; a streaming query keeps those it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path`` (a folder, a file or a glob).
 
@@ -47,10 +72,12 @@ def run_consolidation(spark: SparkSession, order_paths: dict[str, str], lookups:
     """
     orders = {name: file_stream(spark, path, schemas.SOURCES[name], files_per_batch)
               for name, path in order_paths.items()}
-    query = (
+    writer = (
         consolidated_stream(orders, lookups).writeStream.format("parquet")
         .option("path", output).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
+        .outputMode("append").trigger(availableNow=True)
     )
+    with session_conf(spark, ON_DISK_STATE):
+        query = writer.start()
     query.awaitTermination()
     return spark.read.schema(schemas.FEED).parquet(output)

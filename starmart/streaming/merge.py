@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.columns import all_present, any_null
@@ -21,8 +22,12 @@ from starmart.operators.incremental import ROW_KEY
 from starmart.operators.report import customer_report, join_on
 from starmart.operators.star import order_lines
 from starmart.operators.upsert import collapse, upsert_counted
+from starmart.sources.parts import PartedTable
 from starmart.sources.store import Warehouse
 
+# Streamed facts with the number of the batch that brought them.
+SEEN_FACTS = T.StructType([*schemas.F_ORDER.fields, T.StructField("batch", T.LongType())])
+
 
 def batch_tag(query: str, batch_id: int) -> str:
     return f"{query}:{batch_id}"
@@ -77,15 +82,17 @@ def refresh_report_for(warehouse: Warehouse, facts_batch: DataFrame, dims: dict[
                        seen_table: str, report_table: str, tag: str) -> None:
     """Add a micro-batch of facts and restate the report of the customers it touches.
 
-    The facts seen so far are kept in ``seen_table``; the touched customers'
-    months are recomputed from them and replace those customers' rows, so
-    after each batch the report covers every fact seen.
+    The facts seen so far are kept in ``seen_table``, to which each batch adds
+    files; the touched customers' months are recomputed from them and replace
+    those customers' rows, so after each batch the report covers every fact seen.
     """
     if _done(warehouse, tag):
         return
-    seen = warehouse.read(seen_table).unionByName(facts_batch.select(*schemas.F_ORDER.fieldNames()))
-    seen = warehouse.stage(seen_table, seen)
-    customers = facts_batch.select("customer_id").distinct()
+    table = PartedTable(warehouse, seen_table, "batch", SEEN_FACTS)
+    earlier = table.read()
+    arrived = table.stage(facts_batch.withColumn("batch", F.lit(len(table.parts())).cast("bigint")))
+    seen = earlier.unionByName(arrived).drop("batch")
+    customers = arrived.select("customer_id").distinct()
     lines = order_lines(seen.join(customers, "customer_id", "left_semi"), dims["d_craftsman"],
                         dims["d_customer"], dims["d_product"], customer_attributes=False, load_times=False)
     fresh = customer_report(lines, dims["d_customer"])
