@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
-from starmart.operators.report import status_counts
+from starmart.operators.report import PERIOD_KEY, status_counts
 from starmart.operators.star import order_lines
 from starmart.sources.store import Warehouse
 from starmart.streaming import merge
@@ -24,10 +24,10 @@ REPORT_TABLE = "customer_report"
 SEEN_TABLE = "seen_facts"
 
 
-def _run_foreach(df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def _run_foreach(df: DataFrame, handler, checkpoint: str) -> None:
     query = (
         df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-        .outputMode(mode).trigger(availableNow=True).start()
+        .trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
@@ -36,21 +36,20 @@ def status_counts_stream(spark: SparkSession, warehouse: Warehouse, facts_path:
                          star: dict[str, DataFrame], checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Running status counts per customer and month over streamed facts.
 
-    A streaming aggregation keeps the counts in the state store; each
-    micro-batch's updated groups replace their rows in ``status_counts``.
+    Each micro-batch is counted on its own and added to what the stream counted before,
+    which a table keeps; executors hold no state between batches.
     """
     facts = file_stream(spark, facts_path, schemas.F_ORDER, files_per_batch)
     lines = order_lines(facts, star["d_craftsman"], star["d_customer"], star["d_product"],
                         customer_attributes=False, load_times=False)
-    counts = status_counts(lines)
     if not warehouse.exists(STATUS_TABLE):
-        warehouse.write(STATUS_TABLE, spark.createDataFrame([], counts.schema))
+        warehouse.write(STATUS_TABLE, spark.createDataFrame([], status_counts(lines).schema))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge.replace_rows(warehouse, STATUS_TABLE, batch, ["customer_id", "report_period"],
-                           merge.batch_tag(merge.stream_name("status", checkpoint), batch_id))
+        merge.add_counts(warehouse, STATUS_TABLE, status_counts(batch), PERIOD_KEY,
+                         merge.batch_tag(merge.stream_name("status", checkpoint), batch_id))
 
-    _run_foreach(counts, handle, checkpoint, mode="update")
+    _run_foreach(lines, handle, checkpoint)
     return warehouse.read(STATUS_TABLE)
 
 

@@ -78,6 +78,20 @@ def replace_rows(warehouse: Warehouse, table: str, rows: DataFrame, key: list[st
     warehouse.write(table, kept.unionByName(rows.select(*current.columns)), tag=tag)
 
 
+def add_counts(warehouse: Warehouse, table: str, counts: DataFrame, key: list[str], tag: str) -> None:
+    """Add a micro-batch's ``counts`` per ``key`` to its stream's totals, and replace their rows in ``table``.
+
+    The totals have a table for each stream, published in the same commit.
+    """
+    if _done(warehouse, tag):
+        return
+    own = f"{table}_{tag.rsplit(':', 1)[0]}"
+    if warehouse.exists(own):
+        sums = [F.sum(c).alias(c) for c in counts.columns if c not in key]
+        counts = warehouse.read(own).unionByName(counts).groupBy(*key).agg(*sums)
+    replace_rows(warehouse, table, warehouse.stage(own, counts), key, tag)
+
+
 def refresh_report_for(warehouse: Warehouse, facts_batch: DataFrame, dims: dict[str, DataFrame],
                        seen_table: str, report_table: str, tag: str) -> None:
     """Add a micro-batch of facts and restate the report of the customers it touches.
@@ -102,4 +116,4 @@ def refresh_report_for(warehouse: Warehouse, facts_batch: DataFrame, dims: dict[
     warehouse.commit(tag)
 
 
-__all__ = ["batch_tag", "stream_name", "merge_staged_facts", "replace_rows", "refresh_report_for", "ROW_KEY"]
+__all__ = ["batch_tag", "stream_name", "merge_staged_facts", "replace_rows", "add_counts", "refresh_report_for", "ROW_KEY"]

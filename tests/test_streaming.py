@@ -53,6 +53,15 @@ def test_status_counts_stream_resumes(spark, odd):
     _same(result, status_counts(lines))
 
 
+def test_status_counts_stream_keeps_no_state_in_executors(spark, odd):
+    root = new_run_folder(spark, "test-stream-stateless")
+    star = common.star(spark, odd)
+    jobs.status_counts_stream(spark, Warehouse(spark, f"{root}/wh"), table_path(odd, "f_order"), star, f"{root}/ckpt")
+    checkpoint = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/ckpt")
+    files = checkpoint.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    assert "state" not in {status.getPath().getName() for status in files.listStatus(checkpoint)}
+
+
 def test_report_stream_matches_batch_report(spark, small):
     root = new_run_folder(spark, "test-stream-report")
     star = common.star(spark, small)
