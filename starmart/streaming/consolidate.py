@@ -1,49 +1,24 @@
 """Continuous consolidation of the four order systems.
 
 The order tables arrive as file streams; the catalogue, craftsman and
-customer lookups are read as they stand (stream-static joins).  A
-streaming de-duplication over all 19 columns emits each distinct feed row
-once, whatever the micro-batch split, and the file sink plus checkpoint
-make the output exactly-once across restarts.
+customer lookups are read as they stand (stream-static joins).  Each
+micro-batch is compared over all 19 columns with the rows already written,
+and only new ones are appended, so every distinct feed row is emitted once,
+whatever the micro-batch split.  A batch repeated after a stop finds its own
+rows written and adds only what is missing.
 
-The de-duplication state holds every distinct row seen, so it is kept by
-RocksDB on local disk rather than in executor memory.
+The rows written are the only state: executors keep none between batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.sources.systems import system_feeds, union_feeds
 
 
-ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-}
-
-
-@contextmanager
-def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Session settings for what is started meanwhile; a streaming query keeps those it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files under ``path`` (a folder, a file or a glob).
 
@@ -58,10 +33,16 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | N
     return reader.parquet(path)
 
 
-def consolidated_stream(orders: dict[str, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
-    """Distinct feed rows of the order streams joined to the static lookups."""
+def joined_stream(orders: dict[str, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
+    """Feed rows of the order streams joined to the static lookups, repeated rows kept."""
     feeds = system_feeds({**lookups, **orders})
-    return union_feeds(list(feeds.values())).select(*schemas.FEED_COLUMNS).dropDuplicates()
+    return union_feeds(list(feeds.values())).select(*schemas.FEED_COLUMNS)
+
+
+def unseen(rows: DataFrame, written: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``written`` lacks, null equal to null."""
+    both = rows.withColumn("_written", F.lit(0)).unionByName(written.withColumn("_written", F.lit(1)))
+    return both.groupBy(*rows.columns).agg(F.max("_written").alias("_written")).where("_written = 0").drop("_written")
 
 
 def run_consolidation(spark: SparkSession, order_paths: dict[str, str], lookups: dict[str, DataFrame],
@@ -72,12 +53,15 @@ def run_consolidation(spark: SparkSession, order_paths: dict[str, str], lookups:
     """
     orders = {name: file_stream(spark, path, schemas.SOURCES[name], files_per_batch)
               for name, path in order_paths.items()}
-    writer = (
-        consolidated_stream(orders, lookups).writeStream.format("parquet")
-        .option("path", output).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True)
+    spark.createDataFrame([], schemas.FEED).write.mode("ignore").parquet(output)
+
+    def append(batch: DataFrame, _: int) -> None:
+        written = batch.sparkSession.read.schema(schemas.FEED).parquet(output)
+        unseen(batch, written).write.mode("append").parquet(output)
+
+    query = (
+        joined_stream(orders, lookups).writeStream.foreachBatch(append)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
-    with session_conf(spark, ON_DISK_STATE):
-        query = writer.start()
     query.awaitTermination()
     return spark.read.schema(schemas.FEED).parquet(output)

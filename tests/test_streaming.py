@@ -90,6 +90,8 @@ def test_consolidation_stream_emits_each_row_once(spark, odd):
     _same(out, consolidate_sources(srcs))
     again = run_consolidation(spark, paths, lookups, f"{root}/out", f"{root}/ckpt", files_per_batch=1)
     assert again.count() == out.count()
+    anew = run_consolidation(spark, paths, lookups, f"{root}/out", f"{root}/ckpt-2", files_per_batch=2)
+    assert anew.count() == out.count(), "rows already written are emitted again by a stream that starts anew"
 
 
 def test_fact_merge_stream_matches_one_shot_load(spark, odd):
