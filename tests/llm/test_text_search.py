@@ -88,3 +88,13 @@ def test_phrases_equal_counting_all(spark, texts, monkeypatch):
     assert len(expected) > 20
     assert {tuple(row) for row in phrases.find_phrases(docs, listed=20).collect()} == expected
     assert phrases.find_phrases(docs.limit(0)).count() == 0
+
+
+def test_hashes_travel_in_few_rows():
+    hashes = np.sort(np.random.default_rng(0).integers(0, 1 << 64, 50_000, np.uint64).repeat(2))
+    groups = phrases._grouped(hashes).to_pydict()
+    assert len(groups["part"]) == 1 << phrases.GROUP_BITS
+    held = [np.frombuffer(packed, np.uint64) for packed in groups["hashes"]]
+    assert np.array_equal(np.concatenate(held), hashes)
+    assert all((part == rows >> np.uint64(64 - phrases.GROUP_BITS)).all() for part, rows in zip(groups["part"], held, strict=True))
+    assert phrases._grouped(hashes[:0]).num_rows == 0
