@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+from functools import partial
+
 from pyspark.sql import functions as F
 
-from starmart.sources.store import session_conf, staged
+from starmart.sources.store import at_once, session_conf, staged
 
 
 def test_staged_rows_are_written_in_small_tasks(spark):
@@ -16,3 +19,15 @@ def test_staged_rows_are_written_in_small_tasks(spark):
     assert len(written.inputFiles()) > 4
     assert written.count() == 6_000_000
     assert spark.conf.get(name) == before
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    name, both = "spark.sql.adaptive.advisoryPartitionSizeInBytes", threading.Barrier(2, timeout=60)
+    before = spark.conf.get(name)
+
+    def step(rows: int) -> int:
+        both.wait()
+        return staged(spark.range(rows), "test-at-once").count()
+
+    assert at_once(spark, [partial(step, 3), partial(step, 5)]) == [3, 5]
+    assert spark.conf.get(name) == before

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart import schemas
+from starmart.operators import upsert as upsert_module
 from starmart.operators.upsert import assign_ids, upsert
 from tests.builders import T0, UTC, d
 
@@ -99,3 +100,18 @@ def test_ids_do_not_depend_on_partitioning(spark):
     assert one == many
     assert sorted(one.values()) == list(range(101, 5101))
     assert one["k00000"] == 101 and one["k04999"] == 5100
+
+
+def test_few_rows_are_numbered_as_many_are(spark, monkeypatch):
+    names = spark.createDataFrame([(n,) for n in ["b", None, "a", "d", "c"]], "name string")
+    context = spark.sparkContext
+    found, jobs = [], []
+    for few in (upsert_module.FEW_ROWS, 0):
+        monkeypatch.setattr(upsert_module, "FEW_ROWS", few)
+        context.setJobGroup(f"numbering-{few}", "numbering")
+        numbered, last = upsert_module.assign_ids_counted(names, "id", 7, ["name"])
+        found.append((sorted((r.id, r.name) for r in numbered.collect()), last))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"numbering-{few}")))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert found[0] == found[1] == ([(8, None), (9, "a"), (10, "b"), (11, "c"), (12, "d")], 12)
+    assert jobs[0] < jobs[1]
