@@ -21,6 +21,16 @@ def test_staged_rows_are_written_in_small_tasks(spark):
     assert spark.conf.get(name) == before
 
 
+def test_tasks_stay_small_if_the_session_shuffles_into_few_partitions(spark):
+    numbers = spark.range(100_000).groupBy(F.xxhash64("id").alias("n")).count()
+    few = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+           "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true"}
+    with session_conf(spark, few):
+        written = staged(numbers, "test-few-partitions")
+    assert len(written.inputFiles()) > 1
+    assert written.count() == 100_000
+
+
 def test_independent_steps_run_at_the_same_time(spark):
     name, both = "spark.sql.adaptive.advisoryPartitionSizeInBytes", threading.Barrier(2, timeout=60)
     before = spark.conf.get(name)
