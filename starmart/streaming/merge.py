@@ -104,11 +104,11 @@ def refresh_report_for(warehouse: Warehouse, facts_batch: DataFrame, dims: dict[
         return
     table = PartedTable(warehouse, seen_table, "batch", SEEN_FACTS)
     earlier = table.read()
-    arrived = table.stage(facts_batch.withColumn("batch", F.lit(len(table.parts())).cast("bigint")))
-    seen = earlier.unionByName(arrived).drop("batch")
+    arrived = table.stage(facts_batch.withColumn("batch", F.lit(len(table.parts())).cast("bigint")), one_part=True)
     customers = arrived.select("customer_id").distinct()
-    lines = order_lines(seen.join(customers, "customer_id", "left_semi"), dims["d_craftsman"],
-                        dims["d_customer"], dims["d_product"], customer_attributes=False, load_times=False)
+    history = earlier.join(customers, "customer_id", "left_semi").unionByName(arrived).drop("batch")
+    lines = order_lines(history, dims["d_craftsman"], dims["d_customer"], dims["d_product"],
+                        customer_attributes=False, load_times=False)
     fresh = customer_report(lines, dims["d_customer"])
     current = warehouse.read(report_table)
     kept = current.join(customers, "customer_id", "left_anti")

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from starmart import schemas
 from starmart.plans import facts as fact_days
+from starmart.sources.parts import PartedTable
 from starmart.sources.store import Warehouse, new_run_folder
 from tests.builders import T0, d
 
@@ -35,6 +39,17 @@ def test_only_touched_days_are_written(spark):
     assert sorted(rows) == [1, 2, 3, 4, 5] and rows[1].order_status == "done" and rows[2].order_status == "created"
 
 
+def test_rows_of_one_part_are_written_where_they_are(spark):
+    wh = Warehouse(spark, new_run_folder(spark, "test-one-part"))
+    table = PartedTable(wh, "numbers", "batch", T.StructType([T.StructField("id", T.LongType()), T.StructField("batch", T.LongType())]))
+    for batch in (0, 1):
+        written = table.stage(spark.range(0, 30, numPartitions=3).withColumn("batch", F.lit(batch).cast("bigint")), one_part=True)
+        wh.commit()
+        assert len(written.inputFiles()) == 3
+    assert {part: count for part, (_, count) in table.parts().items()} == {"0": 30, "1": 30}
+    assert table.read().count() == 60
+
+
 def test_a_stop_before_the_commit_leaves_the_old_table(spark, monkeypatch):
     wh = Warehouse(spark, new_run_folder(spark, "test-days-stop"))
     table = fact_days.facts_by_day(wh)
